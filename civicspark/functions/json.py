@@ -91,3 +91,12 @@ def non_empty_text(x: Column) -> Column:
     """Text of the value when it is present, not null and not the empty string; else NULL."""
     t = as_text(x)
     return F.when(t != "", t)
+
+
+def emit(df: DataFrame, row: Column) -> DataFrame:
+    """Select the fields of the struct ``row`` as columns, through a one-element generator.
+
+    Filters on the emitted columns then stay above the generator: Catalyst cannot push them down
+    and re-evaluate the field lookups next to the raw record, so each record is parsed once.
+    """
+    return df.select(F.inline(F.array(row)))

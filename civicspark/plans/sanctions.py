@@ -101,7 +101,7 @@ def sanction_columns(records: DataFrame, geo: Geography, fields=REGISTRY_FIELDS)
         value_json = registry_field_json(F.col("record"), reg, attr, fields)
         return label(F.col(f"_{attr}"), F.col(f"_{attr}_kind"), value_json, _LABELS[attr])
 
-    return staged.select(
+    return J.emit(staged, F.struct(
         "registry",
         "pos",
         surrogate_id(reg, F.col("_masked"), has_tax, F.col("pos")).alias("sanction_id"),
@@ -113,7 +113,7 @@ def sanction_columns(records: DataFrame, geo: Geography, fields=REGISTRY_FIELDS)
         clean_date(F.col("_end")).alias("sanction_end_date"),
         lbl("agency").alias("sanctioning_agency"),
         state_code_from_text(F.col("_state"), geo.uf_to_code).alias("state_code"),
-    )
+    ))
 
 
 def fact_sanctions(records: DataFrame, geo: Geography, fields=REGISTRY_FIELDS) -> DataFrame:

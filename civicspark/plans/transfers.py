@@ -94,7 +94,7 @@ def resolve_fields(records: DataFrame, geo: Geography) -> DataFrame:
         "file_name", "pos", "year", "month", J.parse(F.col("record")).alias("_v")
     )
     staged = J.with_fields(monthly, F.col("_v"), TRANSFER_PATHS)
-    return staged.select(
+    resolved = F.struct(
         "file_name",
         "pos",
         "year",
@@ -104,13 +104,18 @@ def resolve_fields(records: DataFrame, geo: Geography) -> DataFrame:
         source_agency().alias("source_agency"),
         transfer_municipality(geo.state_codes).alias("municipality_code"),
     )
+    return J.emit(staged, resolved)
+
+
+def first_per_key(resolved: DataFrame, key: tuple[str, ...] = TRANSFER_KEY) -> DataFrame:
+    """Resolved records with an amount, one per ``key``: the first by file name, then position.
+    The winner keeps its ``file_name`` and ``pos`` so that later records can be merged in."""
+    return keep_first(resolved, list(key), ["file_name", "pos"], where=F.col("transfer_amount").isNotNull())
 
 
 def fact_federal_transfers(records: DataFrame, geo: Geography, key: tuple[str, ...] = TRANSFER_KEY) -> DataFrame:
     """Resolved monthly records with an amount, one per ``key``: the first by file name, then position."""
-    resolved = resolve_fields(records, geo)
-    kept = keep_first(resolved, list(key), ["file_name", "pos"], where=F.col("transfer_amount").isNotNull())
-    return enforce_schema(kept, SILVER["fact_federal_transfers"])
+    return enforce_schema(first_per_key(resolve_fields(records, geo), key), SILVER["fact_federal_transfers"])
 
 
 def quarantined_records(records: DataFrame, geo: Geography, key: tuple[str, ...] = TRANSFER_KEY) -> DataFrame:
