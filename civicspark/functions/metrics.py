@@ -39,3 +39,15 @@ def log_feature(x: Column, places: int = 4) -> Column:
     """Natural log; NULL unless the value is positive."""
     return F.when(x > 0, round_half_even(F.ln(x), places))
 
+
+
+def mean_half_even(x: Column, places: int = 2) -> Column:
+    """Aggregate: the unweighted mean of ``x`` rounded half to even at ``places``.
+
+    The mean is taken in decimal arithmetic and rounded with ``bround``, so a mean that is exactly
+    halfway (such as 948.745) rounds the same whatever the order in which rows are summed. Values
+    too large for the decimal type fall back to the double mean.
+    """
+    dec = x.try_cast("decimal(38,8)")
+    exact = F.bround(F.sum(dec) / F.count(dec), places).cast("double")
+    return F.when(F.count(dec) == F.count(x), exact).otherwise(round_half_even(F.avg(x), places))

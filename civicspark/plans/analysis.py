@@ -323,6 +323,11 @@ def socioeconomic_table(raw: RawInputs) -> DataFrame:
     )
 
 
+def analysis_compliance(spark: SparkSession, root: str) -> DataFrame:
+    """The per-state analysis table computed directly from the raw inputs, without writing it."""
+    return compliance_table(RawInputs(spark, root))
+
+
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     return correlations(compliance_table(RawInputs(spark, root)))
 

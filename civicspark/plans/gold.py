@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.config import CENSUS_YEARS, REGISTRY_FIELDS
-from civicspark.functions.metrics import log_feature, percent_change, point_change, rate_per_100k, round_half_even, share_percent
+from civicspark.functions.metrics import log_feature, mean_half_even, percent_change, point_change, rate_per_100k, share_percent
 from civicspark.operators.geography import Geography, one_hot_regions
 from civicspark.operators.relational import join_zero_fill, sort_table
 
@@ -96,7 +96,8 @@ def _state_rollup(
     income: DataFrame | None,
     years: tuple[int, int],
 ) -> DataFrame:
-    """Per state of the dimension: municipality count, population sums and unweighted means.
+    """Per state of the dimension: municipality count, population sums and unweighted means
+    (rounded to 2 places, half to even).
 
     Orphan facts (codes not in the dimension) drop out through the inner join to the dimension.
     """
@@ -114,7 +115,8 @@ def _state_rollup(
         aggs = []
         for out_name, src in cols.items():
             if src in joined.columns:
-                aggs.append((F.sum(src) if out_name.startswith("pop") else F.avg(src)).alias(out_name))
+                agg = F.sum(src) if out_name.startswith("pop") else mean_half_even(F.col(src), 2)
+                aggs.append(agg.alias(out_name))
         per_state = joined.groupBy("state_code").agg(*aggs) if aggs else None
     out = states if per_state is None else states.join(per_state, "state_code", "left")
     for out_name in cols:
@@ -161,7 +163,7 @@ def state_summary(
         F.col("pop_sum_0").cast("bigint").alias(f"total_population_{y0}"),
         F.col("pop_sum_1").cast("bigint").alias(f"total_population_{y1}"),
         percent_change(F.col("pop_sum_1"), F.col("pop_sum_0")).alias("population_change_pct"),
-        round_half_even(F.col("inc_mean_1"), 2).alias(f"avg_income_{y1}"),
+        F.col("inc_mean_1").alias(f"avg_income_{y1}"),
         *[F.col(c).cast("bigint") for c in counts],
         "sanctions_per_100k",
     )
@@ -211,12 +213,12 @@ def analysis_compliance(
     else:
         per_state = per_state.withColumnRenamed("total_sanctions", "n_sanctions").select("state_code", *counts)
         out = join_zero_fill(base, per_state, "state_code", counts)
-    avg_income = round_half_even(F.col("inc_mean_1"), 2)
+    avg_income = F.col("inc_mean_1")
     out = out.select(
         *STATE_COLS,
         F.col("municipality_count").cast("bigint").alias("n_municipalities"),
         F.col("pop_sum_1").cast("bigint").alias("population"),
-        round_half_even(F.col("lit_mean_1"), 2).alias("avg_literacy_rate"),
+        F.col("lit_mean_1").alias("avg_literacy_rate"),
         avg_income.alias("avg_income"),
         *[F.col(c).cast("bigint") for c in counts],
     )
