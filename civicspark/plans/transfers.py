@@ -17,7 +17,7 @@ from civicspark.functions.cleaning import clean_date, clean_decimal, clean_geo_c
 from civicspark.operators.geography import Geography
 from civicspark.operators.relational import keep_first
 from civicspark.schemas import SILVER, enforce_schema
-from civicspark.sources.raw import geography, read_raw
+from civicspark.sources.raw import geography, read_raw, spread
 from civicspark.sources.transfers import monthly_records, scan_monthly_files as scan_monthly_files_table
 
 DATE_FIELDS = ("dataRecebimento", "data", "mesReferencia", "mesAno")
@@ -90,7 +90,7 @@ def resolve_fields(records: DataFrame, geo: Geography) -> DataFrame:
     The record is parsed once; its fields and their JSON kinds are computed in their own
     projections before the resolution rules refer to them.
     """
-    monthly = monthly_records(records.select("file_name", "pos", "record")).select(
+    monthly = spread(monthly_records(records.select("file_name", "pos", "record"))).select(
         "file_name", "pos", "year", "month", J.parse(F.col("record")).alias("_v")
     )
     staged = J.with_fields(monthly, F.col("_v"), TRANSFER_PATHS)
@@ -148,14 +148,14 @@ def derive_month_column(v: Column) -> Column:
 
 def derive_month_table(records: DataFrame) -> DataFrame:
     v = J.parse(F.col("record"))
-    return records.select("file_name", "pos", derive_month_column(v).alias("month"))
+    return spread(records.select("file_name", "pos", "record")).select("file_name", "pos", derive_month_column(v).alias("month"))
 
 
 def late_transfer_table(records: DataFrame) -> DataFrame:
     """Per monthly file: records, records received in an earlier month than the file's, and the
     earliest such receipt date."""
     v = J.parse(F.col("record"))
-    rows = monthly_records(records.select("file_name", "pos", "record")).select(
+    rows = spread(monthly_records(records.select("file_name", "pos", "record"))).select(
         "file_name", "year", "month", clean_date(J.as_text(J.field(v, "dataRecebimento"))).alias("receipt")
     )
     receipt_period = F.year("receipt") * 12 + F.month("receipt")
