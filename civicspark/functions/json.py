@@ -19,6 +19,19 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(text)
 
 
+def parse_strict(text: Column | str) -> Column:
+    """Parse text that must hold exactly one JSON value (white space around it allowed), else NULL.
+
+    ``try_parse_json`` stops after the first value and ignores what follows, so ``[1] [2]`` or
+    ``{"a":1},`` would pass. Wrapping the text in brackets turns any trailing content into a parse
+    error or a second element, and the single element is then the value itself.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    one = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
+    return F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def field(v: Column, name: str) -> Column:
     """The value of top-level key ``name`` as a VARIANT, or NULL when the key is absent."""
     return F.try_variant_get(v, f"$.{name}", "variant")

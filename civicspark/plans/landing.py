@@ -22,7 +22,7 @@ from civicspark.sources.raw import read_raw
 def validate_pages(landed_pages: DataFrame) -> DataFrame:
     """Label every fetched page and decide whether it may land (``ok`` and ``header_only``)."""
     body = F.col("body")
-    v = J.parse(body)
+    v = J.parse_strict(body)
     n = F.size(F.try_variant_get(v, "$", "array<variant>"))
     status = (
         F.when(body == "", "empty")
@@ -44,7 +44,7 @@ def latest_pages(landed_pages: DataFrame) -> DataFrame:
     out = latest.select("dataset", "page", "l.fetched_at", "l.body", "l.requires_pagination")
     out = out.withColumn("kind", body_kind(F.col("body")))
     n = F.when(F.col("kind") == "object", F.lit(1)).otherwise(
-        F.coalesce(F.size(F.try_variant_get(J.parse(F.col("body")), "$", "array<variant>")), F.lit(0))
+        F.coalesce(F.size(F.try_variant_get(J.parse_strict(F.col("body")), "$", "array<variant>")), F.lit(0))
     )
     return out.withColumn("n_records", n.cast("bigint"))
 
@@ -106,7 +106,7 @@ def page_records(taken: DataFrame) -> DataFrame:
     """Records of taken pages: array elements in order, or the lone object, with their sequence."""
     arrays = explode_array(taken.where(F.col("kind") == "array").select("dataset", "page", "offset", "body"))
     objects = taken.where(F.col("kind") == "object").select(
-        "dataset", "page", "offset", F.lit(0).alias("pos"), F.to_json(J.parse(F.col("body"))).alias("record")
+        "dataset", "page", "offset", F.lit(0).alias("pos"), F.to_json(J.parse_strict(F.col("body"))).alias("record")
     )
     out = arrays.unionByName(objects)
     return out.select(

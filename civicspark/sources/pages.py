@@ -14,7 +14,7 @@ from civicspark.functions import json as J
 
 def body_kind(body: Column) -> Column:
     """'array', 'empty_array', 'object', 'other' (another valid JSON value) or 'invalid'."""
-    v = J.parse(body)
+    v = J.parse_strict(body)
     k = J.kind(v)
     n = F.size(F.try_variant_get(v, "$", "array<variant>"))
     return (
@@ -31,7 +31,7 @@ def explode_array(df: DataFrame, body_col: str = "body") -> DataFrame:
 
     Bodies that are not valid JSON arrays give no rows.
     """
-    elements = F.try_variant_get(J.parse(F.col(body_col)), "$", "array<variant>")
+    elements = F.try_variant_get(J.parse_strict(F.col(body_col)), "$", "array<variant>")
     others = [c for c in df.columns if c != body_col]
     return df.select(*others, F.posexplode(elements).alias("pos", "element")).select(
         *others, F.col("pos").cast("int").alias("pos"), F.to_json("element").alias("record")

@@ -156,3 +156,13 @@ def test_stream_equals_batch(spark, sf001):
     batch = transfers.fact_federal_transfers(records, g)
     assert got.count() == batch.count()
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def test_validate_payloads_is_strict(spark):
+    # Made-up page bodies, including malformed ones.
+    rows = [("ds", 1, True, '[{"a":1}]'), ("ds", 2, True, "[1] [2]"), ("ds", 3, True, '{"a":1},'), ("ds", 4, True, ""),
+            ("ds", 5, True, "  "), ("ds", 6, True, ' {"a": 1} '), ("census_x", 7, False, '[{"h":1}]'), ("ds", 8, True, '[{"a":1}')]
+    df = pages(spark, rows).withColumn("content_type", F.when(F.col("page") == 1, "Application/JSON; charset=utf-8").otherwise("application/json"))
+    got = {r.page: (r.status, r.landable) for r in landing.validate_pages(df).collect()}
+    assert got == {1: ("ok", True), 2: ("invalid_json", False), 3: ("invalid_json", False), 4: ("empty", False),
+                   5: ("invalid_json", False), 6: ("ok", True), 7: ("header_only", True), 8: ("invalid_json", False)}
