@@ -46,6 +46,11 @@ CASES = {
     "transfers_per_capita": lambda s, r: analysis.transfers_per_capita(s, r),
     "top_transfer_agencies": lambda s, r: analysis.top_transfer_agencies(s, r),
     "top_municipalities_by_transfers": lambda s, r: analysis.top_municipalities_by_transfers(s, r),
+    "derive_month": lambda s, r: transfers.derive_month(s, r),
+    "late_transfer_records": lambda s, r: transfers.late_transfer_records(s, r),
+    "quarantine_transfer_records": lambda s, r: transfers.quarantined_records(read_raw(s, r, "transfer_records"), geography(s, r)),
+    "sanctions_registry_state_pivot": lambda s, r: sanctions.sanctions_registry_state_pivot(s, r),
+    "correlation_matrix": lambda s, r: analysis.correlation_matrix(s, r),
 }
 
 
