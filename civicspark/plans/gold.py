@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civicspark.config import CENSUS_YEARS, REGISTRY_FIELDS
 from civicspark.functions.metrics import log_feature, mean_half_even, percent_change, point_change, rate_per_100k, share_percent
 from civicspark.operators.geography import Geography, one_hot_regions
-from civicspark.operators.relational import join_zero_fill, sort_table
+from civicspark.operators.relational import join_zero_fill
 
 STATE_COLS = ["state_code", "state_name", "region_code", "region_name"]
 
@@ -231,6 +231,3 @@ def analysis_compliance(
     )
     return out.withColumns(one_hot_regions(geo, F.col("region_code")))
 
-
-def sorted_gold(df: DataFrame, key: str) -> DataFrame:
-    return sort_table(df, [key])

@@ -166,3 +166,18 @@ def test_validate_payloads_is_strict(spark):
     got = {r.page: (r.status, r.landable) for r in landing.validate_pages(df).collect()}
     assert got == {1: ("ok", True), 2: ("invalid_json", False), 3: ("invalid_json", False), 4: ("empty", False),
                    5: ("invalid_json", False), 6: ("ok", True), 7: ("header_only", True), 8: ("invalid_json", False)}
+
+
+def test_read_json_array_files(spark):
+    from civicspark.sources.pages import read_json_array_files
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/a.json", "w", encoding="utf-8") as f:
+        f.write('[{"D1C": "Município"}, {"D1C": "3550308", "V": "1,5"}]')
+    with open(f"{folder}/b.json", "w", encoding="utf-8") as f:
+        f.write("not json")
+    rows = read_json_array_files(spark, f"{folder}/*.json").orderBy("source_file", "pos").collect()
+    assert [(r.source_file.endswith("a.json"), r.pos, json.loads(r.record)) for r in rows] == [
+        (True, 0, {"D1C": "Município"}),
+        (True, 1, {"D1C": "3550308", "V": "1,5"}),
+    ]
