@@ -130,7 +130,8 @@ def resume_from_checkpoints(landed_pages: DataFrame, checkpoints: DataFrame, max
     """New records and advanced checkpoints for every dataset with pages or a checkpoint.
 
     A completed checkpoint resumes after its last page; otherwise the download restarts at page 1
-    and the prior totals are reset. If nothing is taken the checkpoint stays as it was.
+    and the prior totals are reset. If nothing is taken the checkpoint stays as it was. The new
+    records continue the dataset's sequence after its prior total.
     """
     pages = latest_pages(landed_pages)
     datasets = landed_pages.select("dataset").unionByName(checkpoints.select("dataset")).distinct()
@@ -154,7 +155,11 @@ def resume_from_checkpoints(landed_pages: DataFrame, checkpoints: DataFrame, max
         F.when(any_taken, F.col("prior_total") + F.col("new_records")).otherwise(F.col("cp_total")).cast("bigint").alias("total_records"),
         F.when(any_taken, F.col("completed")).otherwise(F.col("cp_completed")).alias("completed"),
     )
-    return page_records(taken), result
+    prior = starts.select("dataset", "prior_total")
+    records = page_records(taken).join(prior, "dataset").select(
+        "dataset", (F.col("seq") + F.col("prior_total")).cast("bigint").alias("seq"), "page", "pos", "record"
+    )
+    return records, result
 
 
 def content_hash_decisions(landed_pages: DataFrame, fast: bool = False) -> DataFrame:

@@ -95,7 +95,7 @@ def test_resume_from_checkpoints(spark):
     records, result = landing.resume_from_checkpoints(df, cps)
     got = {r.dataset: (r.start_page, r.new_records, r.last_page, r.total_records, r.completed) for r in result.collect()}
     assert got == {"a": (2, 2, 2, 3, True), "b": (1, 1, 1, 1, False), "c": (1, 0, 0, 0, False), "d": (3, 0, 2, 7, True)}
-    assert records.count() == 3
+    assert sorted((r.dataset, r.seq) for r in records.collect()) == [("a", 1), ("a", 2), ("b", 0)]
 
 
 def test_content_hash_decisions(spark):
