@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.config import CENSUS_TOPICS, CENSUS_YEARS
-from civicspark.functions.cleaning import clean_decimal, clean_geo_code, clean_integer, strip
+from civicspark.functions.cleaning import clean_decimal, clean_geo_code, clean_integer
 from civicspark.operators.geography import Geography
 from civicspark.operators.relational import keep_first
 from civicspark.schemas import SILVER, enforce_schema
