@@ -51,8 +51,16 @@ def scan_census_table(census_rows: DataFrame, geo: Geography) -> DataFrame:
 def topic_rows(census_rows: DataFrame, topic: str, years: tuple[int, ...]) -> DataFrame:
     """Data elements (header excluded) of one topic's files, with ``year`` taken from the file name."""
     names = [census_file_name(y, topic) for y in years]
-    name = base_name(F.col("file_name"))
     return (
-        census_rows.where(name.isin(names) & (F.col("pos") > 0))
-        .withColumn("year", F.regexp_extract(name, CENSUS_FILE_PATTERN, 1).cast("bigint"))
+        census_rows.where(file_named(F.col("file_name"), names) & (F.col("pos") > 0))
+        .withColumn("year", F.regexp_extract(base_name(F.col("file_name")), CENSUS_FILE_PATTERN, 1).cast("bigint"))
     )
+
+
+def file_named(path: Column, names: list[str]) -> Column:
+    """The path's last segment is one of ``names``. Written as ``IN`` and suffix tests, which the
+    Parquet reader can use to skip row groups, rather than as a regular expression."""
+    cond = path.isin(names)
+    for n in names:
+        cond = cond | path.endswith("/" + n)
+    return cond

@@ -11,7 +11,9 @@ from civicspark.config import MONTHLY_FILE_PATTERN
 def monthly_records(transfer_records: DataFrame) -> DataFrame:
     """Elements of monthly files only, with ``year`` and ``month`` taken from the file name."""
     name = F.col("file_name")
-    return transfer_records.where(name.rlike(MONTHLY_FILE_PATTERN)).withColumns(
+    # The contains/suffix tests can be pushed to the Parquet reader; the pattern makes it exact.
+    monthly = name.contains("federal_transfers_") & name.endswith(".json") & name.rlike(MONTHLY_FILE_PATTERN)
+    return transfer_records.where(monthly).withColumns(
         {
             "year": F.regexp_extract(name, MONTHLY_FILE_PATTERN, 1).cast("bigint"),
             "month": F.regexp_extract(name, MONTHLY_FILE_PATTERN, 2).cast("bigint"),
