@@ -3,7 +3,8 @@
 Each table is built by a pure DataFrame function and published with :func:`publish.publish`
 (Parquet, JSON Lines twin, manifest rows, audit record). A table without usable input fails
 without stopping the others. Change detection compares the current source listing with the
-manifest of the last build, so only tables whose sources changed are rebuilt.
+manifest of the last build, so only tables whose sources changed are rebuilt; gold tables compare
+the versions (content fingerprints) of their silver inputs with those recorded when they were built.
 """
 
 from __future__ import annotations
@@ -180,15 +181,31 @@ def gold_frame(lake: Lake, name: str, geo: Geography) -> tuple[DataFrame | None,
     return df, None, present
 
 
+def input_versions(lake: Lake, inputs: dict[str, DataFrame]) -> dict[str, tuple[str, int]]:
+    """``(md5, record_count)`` of each silver input: the version recorded when it was published, or,
+    for a table published without one, its fingerprint computed now."""
+    recorded = {
+        r.table_name: (r.md5, r.record_count)
+        for r in lake.versions().where(F.col("table_name").isin(list(inputs))).collect()
+    }
+    out = {}
+    for t, df in inputs.items():
+        if t not in recorded:
+            r = fingerprint(df).first()
+            recorded[t] = (r.md5, r.record_count)
+        out[t] = recorded[t]
+    return out
+
+
 def build_gold(lake: Lake, name: str, geo: Geography) -> BuildResult:
     df, reason, inputs = gold_frame(lake, name, geo)
     if df is None:
         return record_failure(lake, name, "gold", reason)
-    prints = {t: fingerprint(silver).collect()[0] for t, silver in inputs.items()}
+    versions = input_versions(lake, inputs)
     sources = lake.spark.createDataFrame(
-        [(f"silver/{t}", r.md5) for t, r in prints.items()], "source_file string, md5 string"
+        [(f"silver/{t}", md5) for t, (md5, _) in versions.items()], "source_file string, md5 string"
     )
-    records_in = sum(r.record_count for r in prints.values())
+    records_in = sum(n for _, n in versions.values())
     return publish(lake, df, name, "gold", sources, records_in)
 
 
@@ -321,6 +338,42 @@ def refresh_tables(spark: SparkSession, root: str, lake: Lake) -> DataFrame:
     return spark.createDataFrame(decided, decisions.schema)
 
 
+def gold_sources(lake: Lake) -> DataFrame:
+    """``(table_name, source_file, md5)``: the current version of every silver input of each gold table."""
+    pairs = lake.spark.createDataFrame(
+        [(g, t) for g, inputs in GOLD_INPUTS.items() for t in inputs], "table_name string, input string"
+    )
+    versions = lake.versions().select(F.col("table_name").alias("input"), "md5")
+    return pairs.join(versions, "input").select(
+        "table_name", F.concat(F.lit("silver/"), F.col("input")).alias("source_file"), "md5"
+    )
+
+
+def gold_refresh_decisions(lake: Lake) -> DataFrame:
+    """One row per gold table: rebuild when its output is missing or a silver input has a version other
+    than the one recorded at its last build. Only control tables are read, never the silver data."""
+    present = [t for t in GOLD_TABLES if lake.read("gold", t) is not None]
+    recorded = lake.manifest().where(F.col("table_name").isin(present))
+    return refresh_decisions(gold_sources(lake), recorded, GOLD_TABLES)
+
+
+def refresh_lake(spark: SparkSession, root: str, lake: Lake) -> DataFrame:
+    """Refresh the silver tables whose sources changed, then the gold tables whose inputs changed.
+
+    Returns the decision of every table with its layer. A silver table rebuilt with the same rows
+    keeps its version, so the gold tables built from it are left alone.
+    """
+    silver = refresh_tables(spark, root, lake)
+    decisions = gold_refresh_decisions(lake)
+    decided = decisions.collect()
+    geo = RawInputs(spark, root).geo
+    for row in decided:
+        if row.rebuild:
+            build_gold(lake, row.table_name, geo)
+    gold_rows = spark.createDataFrame(decided, decisions.schema)
+    return silver.withColumn("layer", F.lit("silver")).unionByName(gold_rows.withColumn("layer", F.lit("gold")))
+
+
 def refresh_changed_tables(spark: SparkSession, root: str) -> DataFrame:
     """Seed a new lake with the recorded build manifest, then rebuild only the tables it marks."""
     lake = Lake(spark, new_lake_root(spark))

@@ -1,7 +1,8 @@
-"""Publishing a built table: Parquet, JSON Lines twin, manifest rows and an audit record.
+"""Publishing a built table: Parquet, JSON Lines twin, manifest rows, version and an audit record.
 
-The table is persisted once, counted, and only written when it has rows, so an empty result fails
-without touching the previous table. The manifest rows of the table are written after its data.
+The table is persisted once and fingerprinted (row count and content hash in one aggregation), and
+only written when it has rows, so an empty result fails without touching the previous table. The
+manifest rows and the version of the table are written after its data.
 """
 
 from __future__ import annotations
@@ -44,9 +45,11 @@ def publish(
     records_in: int | None = None,
     partition_by: list[str] | None = None,
 ) -> BuildResult:
-    """Write ``df`` as ``layer/table_name`` with its JSON twin, manifest rows and audit record.
+    """Write ``df`` as ``layer/table_name`` with its JSON twin, manifest rows, version and audit record.
 
-    ``sources`` holds ``(source_file, md5)`` rows of the inputs recorded in the manifest.
+    ``sources`` holds ``(source_file, md5)`` rows of the inputs recorded in the manifest. The version
+    is the fingerprint of the rows written; tables built from this one compare it with the version
+    they recorded to decide whether they are out of date.
     """
     started = datetime.now()
     output_key = f"{layer}/{table_name}"
@@ -54,7 +57,8 @@ def publish(
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     source_keys: list[str] = []
     try:
-        n = cached.count()
+        version = fingerprint(cached).first()
+        n = version.record_count
         if n == 0:
             lake.append_audit(_audit(table_name, "FAILED", records_in, 0, source_keys, output_key, "no rows resulted", started))
             return BuildResult(table_name, "FAILED", 0, "no rows resulted")
@@ -74,6 +78,7 @@ def publish(
     )
     source_keys = sorted(r.source_file for r in rows.select("source_file").distinct().collect())
     lake.replace_manifest(table_name, rows)
+    lake.replace_version(table_name, version.md5, n, started)
     lake.append_audit(_audit(table_name, "SUCCESS", records_in, n, source_keys, output_key, None, started))
     return BuildResult(table_name, "SUCCESS", n)
 

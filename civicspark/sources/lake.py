@@ -1,4 +1,5 @@
-"""Where built tables live: Parquet tables, their JSON Lines twins, the manifest and the audit log.
+"""Where built tables live: Parquet tables, their JSON Lines twins, the manifest, table versions
+and the audit log.
 
 A lake is a root folder on any Hadoop filesystem with ``silver/``, ``gold/`` and ``_control/``
 underneath. Tables are replaced whole (or by partition); nothing is deleted that this code did
@@ -23,6 +24,17 @@ MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
+# One row per published table: its content fingerprint, so that dependents can tell whether it
+# changed without scanning it.
+VERSION_SCHEMA = T.StructType(
+    [
+        T.StructField("md5", T.StringType()),
+        T.StructField("record_count", T.LongType()),
+        T.StructField("built_at", T.TimestampType()),
+        T.StructField("table_name", T.StringType()),
+    ]
+)
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -81,6 +93,10 @@ class Lake:
     def manifest_path(self) -> str:
         return f"{self.root}/_control/build_manifest"
 
+    @property
+    def versions_path(self) -> str:
+        return f"{self.root}/_control/table_versions"
+
     @property
     def audit_path(self) -> str:
         return f"{self.root}/_control/audit_log"
@@ -129,6 +145,22 @@ class Lake:
         except AnalysisException:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
+    def replace_version(self, table_name: str, md5: str, record_count: int, built_at) -> None:
+        """Record the fingerprint of a table just published, replacing its previous one."""
+        row = self.spark.createDataFrame([(md5, record_count, built_at, table_name)], VERSION_SCHEMA)
+        (
+            row.write.mode("overwrite")
+            .partitionBy("table_name")
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self.versions_path)
+        )
+
+    def versions(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(VERSION_SCHEMA).parquet(self.versions_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], VERSION_SCHEMA)
+
     def append_audit(self, record: dict) -> None:
         self.spark.createDataFrame([record], AUDIT_SCHEMA).write.mode("append").parquet(self.audit_path)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civicspark.operators.geography import Geography
 from civicspark.plans import landing, lake, transfers
+from civicspark.plans.publish import publish
 from civicspark.schemas import SILVER
 from civicspark.sources.lake import Lake
 from civicspark.streaming import transfers as stream_jobs
@@ -143,6 +144,33 @@ def test_build_lake_and_refresh(spark, sf001):
     assert {r.status for r in only} == {"FAILED"} and len(only) == 4
 
 
+def test_refresh_lake_rebuilds_only_gold_tables_whose_inputs_changed(spark, data_dir):
+    sf = f"{data_dir}/sf0.001"
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lake.build_lake(spark, sf, lake_root=root).collect()
+    lk = Lake(spark, root)
+    assert lk.versions().count() == 11
+    first = {(r.layer, r.table_name): r.reason for r in lake.refresh_lake(spark, sf, lk).collect()}
+    assert len(first) == 11 and set(first.values()) == {"up_to_date"}
+
+    # Republish the sanctions table without one registry and with its recorded sources, as if its
+    # rows had changed while its source files had not.
+    registries = {r.registry_type for r in lk.read("silver", "fact_sanctions").select("registry_type").distinct().collect()}
+    dropped = sorted(registries)[0]
+    changed = lk.read("silver", "fact_sanctions", SILVER["fact_sanctions"]).where(F.col("registry_type") != dropped).checkpoint()
+    sources = [tuple(r) for r in lk.manifest().where(F.col("table_name") == "fact_sanctions").select("source_file", "md5").collect()]
+    publish(lk, changed, "fact_sanctions", "silver", spark.createDataFrame(sources, "source_file string, md5 string"))
+
+    second = {(r.layer, r.table_name): r.reason for r in lake.refresh_lake(spark, sf, lk).collect()}
+    readers = {("gold", "agg_state_summary"), ("gold", "agg_sanctions_summary"), ("gold", "analysis_compliance")}
+    assert {k for k, v in second.items() if v != "up_to_date"} == readers
+    assert all(second[k] == "sources_changed" for k in readers)
+    summary = {r.registry_type for r in lk.read("gold", "agg_sanctions_summary").collect()}
+    assert summary == registries - {dropped}
+    third = {r.reason for r in lake.refresh_lake(spark, sf, lk).collect()}
+    assert third == {"up_to_date"}
+
+
 def test_stream_equals_batch(spark, sf001):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     records = spark.read.parquet(f"{sf001}/transfer_records.parquet")
