@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicspark.config import DEFAULT_TRANSFER_TYPE, TRANSFER_KEY
+from civicspark.config import DEFAULT_TRANSFER_TYPE, QUARANTINE_BROADCAST_ROWS, TRANSFER_KEY
 from civicspark.functions import json as J
 from civicspark.functions.cleaning import clean_date, clean_decimal, clean_geo_code, leading_month
 from civicspark.operators.geography import Geography
 from civicspark.operators.relational import keep_first
 from civicspark.schemas import SILVER, enforce_schema
+from civicspark.sources.lake import scratch_root
 from civicspark.sources.raw import geography, read_raw, spread
 from civicspark.sources.transfers import monthly_records, scan_monthly_files as scan_monthly_files_table
 
@@ -118,13 +119,22 @@ def fact_federal_transfers(records: DataFrame, geo: Geography, key: tuple[str, .
     return enforce_schema(first_per_key(resolve_fields(records, geo), key), SILVER["fact_federal_transfers"])
 
 
-def quarantined_records(records: DataFrame, geo: Geography, key: tuple[str, ...] = TRANSFER_KEY) -> DataFrame:
+def quarantined_records(
+    records: DataFrame,
+    geo: Geography,
+    key: tuple[str, ...] = TRANSFER_KEY,
+    broadcast_rows: int = QUARANTINE_BROADCAST_ROWS,
+) -> DataFrame:
     """Monthly records left out of the fact table, with the reason and their raw text.
 
     'no_amount' when no amount resolves, else 'duplicate_key' when an earlier record has the same key.
     The kept records are found by the same keep-first aggregation and removed with an anti join on
-    ``(file_name, pos)``, which spreads evenly whatever the skew of the key.
+    ``(file_name, pos)``, which spreads evenly whatever the skew of the key. The left-out
+    ``(file_name, pos, reason)`` rows are checkpointed and counted; when there are at most
+    ``broadcast_rows`` of them they are broadcast to the raw scan to pick up the record text, so the
+    text column, the bulk of the table, is never shuffled. Beyond that both sides are shuffled.
     """
+    scratch_root(records.sparkSession)
     resolved = resolve_fields(records, geo).select(*key, "file_name", "pos")
     kept = keep_first(resolved, list(key), ["file_name", "pos"], where=F.col("transfer_amount").isNotNull())
     left_out = resolved.join(kept.select("file_name", "pos"), ["file_name", "pos"], "left_anti")
@@ -132,9 +142,10 @@ def quarantined_records(records: DataFrame, geo: Geography, key: tuple[str, ...]
         "file_name",
         "pos",
         F.when(F.col("transfer_amount").isNull(), "no_amount").otherwise("duplicate_key").alias("reason"),
-    )
+    ).checkpoint()
+    side = F.broadcast(reasons) if reasons.count() <= broadcast_rows else reasons
     raw = monthly_records(records.select("file_name", "pos", "record")).select("file_name", "pos", "record")
-    return reasons.join(raw, ["file_name", "pos"], "left")
+    return raw.join(side, ["file_name", "pos"]).select("file_name", "pos", "reason", "record")
 
 
 def derive_month_column(v: Column) -> Column:

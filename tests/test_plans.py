@@ -45,3 +45,12 @@ def test_transfer_scan_reads_only_needed_columns(spark, sf001):
 def test_state_table_is_broadcast(spark, sf001):
     text = plan_text(census.dim_municipalities(read_raw(spark, sf001, "census_rows"), geography(spark, sf001)))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_quarantine_fetches_text_without_shuffling_the_raw_records(spark, sf001):
+    records, geo = read_raw(spark, sf001, "transfer_records"), geography(spark, sf001)
+    small = transfers.quarantined_records(records, geo)
+    small.collect()
+    assert "BroadcastHashJoin" in plan_text(small)
+    large = transfers.quarantined_records(records, geo, broadcast_rows=0)
+    assert sorted(small.collect()) == sorted(large.collect())
