@@ -199,11 +199,22 @@ def late_landed_table(records: DataFrame, days: int = 7) -> DataFrame:
 
 
 def file_duplicates_table(records: DataFrame) -> DataFrame:
-    """Per file: records, distinct record texts (compared exactly) and repeats."""
-    per_text = records.groupBy("file_name", "record").agg(F.count(F.lit(1)).alias("n"))
+    """Per file: records, distinct record texts (compared exactly) and repeats.
+
+    Nearly every record is distinct, so grouping by the text itself would move the whole text
+    column through the shuffle. Records are grouped by their SHA-256 digest and length instead
+    (a 32-byte key next to texts of a few hundred bytes); two different texts would have to share
+    both to be merged. Null records count toward records but not toward distinct texts.
+    """
+    keyed = records.select(
+        "file_name",
+        F.unhex(F.sha2("record", 256)).alias("digest"),
+        F.length("record").alias("size"),
+    )
+    per_text = keyed.groupBy("file_name", "digest", "size").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_text.groupBy("file_name")
-        .agg(F.sum("n").alias("records"), F.count(F.lit(1)).alias("distinct_records"))
+        .agg(F.sum("n").alias("records"), F.count("digest").alias("distinct_records"))
         .withColumn("repeats", F.col("records") - F.col("distinct_records"))
     )
 

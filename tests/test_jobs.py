@@ -209,3 +209,11 @@ def test_read_json_array_files(spark):
         (True, 0, {"D1C": "Município"}),
         (True, 1, {"D1C": "3550308", "V": "1,5"}),
     ]
+
+
+def test_file_duplicates_compare_texts_exactly(spark):
+    rows = [("a.json", '{"x":1}'), ("a.json", '{"x":1}'), ("a.json", '{"x": 1}'), ("a.json", '{"y":1,"x":1}'),
+            ("a.json", '{"x":1,"y":1}'), ("a.json", None), ("b.json", '{"x":1}'), ("b.json", None), ("b.json", None)]
+    df = spark.createDataFrame(rows, "file_name string, record string")
+    out = {r.file_name: (r.records, r.distinct_records, r.repeats) for r in transfers.file_duplicates_table(df).collect()}
+    assert out == {"a.json": (6, 4, 2), "b.json": (3, 1, 2)}
