@@ -33,6 +33,10 @@ TRANSFER_KEY = ("year", "month", "transfer_type", "transfer_amount")
 # records are shuffled to meet them instead.
 QUARANTINE_BROADCAST_ROWS = 2_000_000
 
+# Most rows of per-key statistics (one row per municipality, say) broadcast to join back to every
+# row of a large table; above it both sides are shuffled on the key.
+JOIN_BROADCAST_ROWS = 1_000_000
+
 # Page cap of paged API downloads.
 MAX_PAGES = 1000
 

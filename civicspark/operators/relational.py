@@ -1,4 +1,5 @@
-"""Relational building blocks: keep-first dedupe, sorting, tagged unions and zero-filled joins."""
+"""Relational building blocks: keep-first dedupe, sorting, tagged unions, zero-filled joins and
+size-checked broadcasts."""
 
 from __future__ import annotations
 
@@ -7,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicspark.sources.lake import scratch_root
+
 
 def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[str], where: Column | None = None) -> DataFrame:
     """Keep the first row per ``key`` by ascending ``order`` (for example source file, then position).
@@ -50,3 +53,17 @@ def union_sources(parts: dict[str, DataFrame], tag: str = "source") -> DataFrame
 def join_zero_fill(left: DataFrame, right: DataFrame, on: str | list[str], counts: Sequence[str]) -> DataFrame:
     """Left join aggregates onto a spine; missing counts become 0, other missing measures stay NULL."""
     return left.join(right, on, "left").fillna(0, subset=list(counts))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, hinted for broadcast when it has at most
+    ``max_rows`` rows.
+
+    Meant for the small side of a join whose large side should not be shuffled (per-key
+    statistics joined back to every row, say). The side is computed once; its row count decides
+    between a broadcast hash join and a shuffled join, so an unexpectedly large side never reaches
+    the driver or every executor.
+    """
+    scratch_root(df.sparkSession)
+    side = df.checkpoint()
+    return F.broadcast(side) if side.count() <= max_rows else side

@@ -15,9 +15,8 @@ from civicspark.config import DEFAULT_TRANSFER_TYPE, QUARANTINE_BROADCAST_ROWS,
 from civicspark.functions import json as J
 from civicspark.functions.cleaning import clean_date, clean_decimal, clean_geo_code, leading_month
 from civicspark.operators.geography import Geography
-from civicspark.operators.relational import keep_first
+from civicspark.operators.relational import broadcast_if_small, keep_first
 from civicspark.schemas import SILVER, enforce_schema
-from civicspark.sources.lake import scratch_root
 from civicspark.sources.raw import geography, read_raw, spread
 from civicspark.sources.transfers import monthly_records, scan_monthly_files as scan_monthly_files_table
 
@@ -134,7 +133,6 @@ def quarantined_records(
     ``broadcast_rows`` of them they are broadcast to the raw scan to pick up the record text, so the
     text column, the bulk of the table, is never shuffled. Beyond that both sides are shuffled.
     """
-    scratch_root(records.sparkSession)
     resolved = resolve_fields(records, geo).select(*key, "file_name", "pos")
     kept = keep_first(resolved, list(key), ["file_name", "pos"], where=F.col("transfer_amount").isNotNull())
     left_out = resolved.join(kept.select("file_name", "pos"), ["file_name", "pos"], "left_anti")
@@ -142,8 +140,8 @@ def quarantined_records(
         "file_name",
         "pos",
         F.when(F.col("transfer_amount").isNull(), "no_amount").otherwise("duplicate_key").alias("reason"),
-    ).checkpoint()
-    side = F.broadcast(reasons) if reasons.count() <= broadcast_rows else reasons
+    )
+    side = broadcast_if_small(reasons, broadcast_rows)
     raw = monthly_records(records.select("file_name", "pos", "record")).select("file_name", "pos", "record")
     return raw.join(side, ["file_name", "pos"]).select("file_name", "pos", "reason", "record")
 
@@ -181,19 +179,21 @@ def late_transfer_table(records: DataFrame) -> DataFrame:
 def late_landed_table(records: DataFrame, days: int = 7) -> DataFrame:
     """Per file: first and last landing time and the records landed more than ``days`` after the first.
 
-    The per-file first landing is an aggregate joined back to the rows; that side has one row per
-    file, so adaptive execution broadcasts it when small and sort-merges (skew-split) otherwise.
+    Rows are first counted per (file, landing time), with map-side combining, so a file holding a
+    large share of the records costs one row per distinct landing time. The per-file first landing
+    is joined back to those counts; that side has one row per file, so adaptive execution
+    broadcasts it when small and sort-merges (skew-split) otherwise.
     """
-    rows = records.select("file_name", "landed_at")
-    first = rows.groupBy("file_name").agg(F.min("landed_at").alias("first_landed"))
+    per_time = records.groupBy("file_name", "landed_at").agg(F.count(F.lit(1)).alias("n"))
+    first = per_time.groupBy("file_name").agg(F.min("landed_at").alias("first_landed"))
     late = F.col("landed_at") > F.col("first_landed") + F.make_dt_interval(secs=F.lit(days * 86400))
     return (
-        rows.join(first, "file_name")
+        per_time.join(first, "file_name")
         .groupBy("file_name")
         .agg(
             F.min("first_landed").alias("first_landed"),
             F.max("landed_at").alias("last_landed"),
-            F.count_if(late).alias("late_records"),
+            F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).cast("bigint").alias("late_records"),
         )
     )
 

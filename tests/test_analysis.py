@@ -59,3 +59,35 @@ def test_quantiles_are_within_rank_error(spark, sf001):
         for q, v in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [i for i, x in enumerate(values, start=1) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def brute_force_anomalies(rows, threshold=3.0, min_transfers=5):
+    by_code = {}
+    for r in rows:
+        if r.municipality_code is not None and r.transfer_amount is not None and r.transfer_amount > 0:
+            by_code.setdefault(r.municipality_code, []).append(r)
+    out = set()
+    for code, group in by_code.items():
+        logs = np.log([r.transfer_amount for r in group])
+        if len(group) < min_transfers or len(group) < 2:
+            continue
+        sd = logs.std(ddof=1)
+        if not sd > 0:
+            continue
+        for r, x in zip(group, logs):
+            z = round(float((x - logs.mean()) / sd), 4)
+            if abs(z) > threshold:
+                out.add((code, r.year, r.month, r.transfer_type, r.transfer_amount, z))
+    return out
+
+
+def test_anomalies_match_brute_force(spark, sf001):
+    from civicspark.plans.lake import RawInputs, silver_frame
+
+    fact = silver_frame(RawInputs(spark, sf001), "fact_federal_transfers")
+    rows = fact.select("municipality_code", "year", "month", "transfer_type", "transfer_amount").collect()
+    for broadcast_rows in (1_000_000, 0):
+        got = analysis.anomalies(fact, threshold=2.0, broadcast_rows=broadcast_rows).collect()
+        got = {(r.municipality_code, r.year, r.month, r.transfer_type, r.transfer_amount, r.z_score) for r in got}
+        want = brute_force_anomalies(rows, threshold=2.0)
+        assert want and got == want
