@@ -81,8 +81,12 @@ def take_pages(pages: DataFrame, starts: DataFrame, max_pages: int = MAX_PAGES)
         .withColumn("last_allowed", F.least(F.col("stop") - 1, F.col("limit_page")))
     )
     taken = p.join(bounds.select("dataset", "last_allowed"), "dataset").where(F.col("page") <= F.col("last_allowed"))
+    # Record offsets are a running sum over each dataset's pages. The window runs on the narrow
+    # (dataset, page, n_records) rows, at most ``max_pages`` per dataset, and the offsets are joined
+    # back on (dataset, page), so page bodies are spread by page rather than gathered per dataset.
     w = Window.partitionBy("dataset").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    taken = taken.withColumn("offset", F.coalesce(F.sum("n_records").over(w), F.lit(0)))
+    offsets = taken.select("dataset", "page", F.coalesce(F.sum("n_records").over(w), F.lit(0)).alias("offset"))
+    taken = taken.join(offsets, ["dataset", "page"])
     totals = taken.groupBy("dataset").agg(F.sum("n_records").alias("new_records"), F.max("page").alias("last_taken"))
     stop_kind = pages.select("dataset", F.col("page").alias("stop"), F.col("kind").alias("stop_kind"))
     summary = (
