@@ -1,8 +1,10 @@
 """Publishing a built table: Parquet, JSON Lines twin, manifest rows, version and an audit record.
 
-The table is persisted once and fingerprinted (row count and content hash in one aggregation), and
-only written when it has rows, so an empty result fails without touching the previous table. The
-manifest rows and the version of the table are written after its data.
+The table is computed once into a staging folder on the lake's filesystem and fingerprinted from
+there (row count and content hash in one aggregation). Only a table with rows is copied into place,
+so an empty result fails without touching the previous table. Staging on the shared filesystem
+rather than caching keeps the built rows safe from lost executors and needs no executor disk the
+size of the table. The manifest rows and the version of the table are written after its data.
 """
 
 from __future__ import annotations
@@ -11,7 +13,6 @@ import time
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,20 +55,21 @@ def publish(
     started = datetime.now()
     output_key = f"{layer}/{table_name}"
     sort_cols = SORT_KEYS.get(table_name, [])
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    staging = lake.staging_path(table_name)
     source_keys: list[str] = []
     try:
-        version = fingerprint(cached).first()
+        df.write.parquet(staging)
+        staged = lake.spark.read.schema(df.schema).parquet(staging)
+        version = fingerprint(staged).first()
         n = version.record_count
         if n == 0:
             lake.append_audit(_audit(table_name, "FAILED", records_in, 0, source_keys, output_key, "no rows resulted", started))
             return BuildResult(table_name, "FAILED", 0, "no rows resulted")
-        out = cached.sortWithinPartitions(*sort_cols) if sort_cols else cached
-        lake.write(out, layer, table_name, partition_by)
+        lake.write(staged.sortWithinPartitions(*sort_cols) if sort_cols else staged, layer, table_name, partition_by)
         written = lake.read(layer, table_name, schema=df.schema)
         lake.write_json_twin(written, layer, table_name, partition_by)
     finally:
-        cached.unpersist()
+        lake.remove_staging(staging)
     src = sources if sources is not None else lake.spark.createDataFrame([], "source_file string, md5 string")
     rows = src.select(
         "source_file",

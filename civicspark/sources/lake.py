@@ -86,6 +86,18 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def staging_path(self, name: str) -> str:
+        """A new folder for one build of ``name``, on the lake's filesystem."""
+        return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+
+    def remove_staging(self, path: str) -> None:
+        """Delete a staging folder made by :meth:`staging_path` in this run."""
+        if not path.startswith(f"{self.root}/_staging/"):
+            raise ValueError(f"not a staging folder of this lake: {path}")
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
     def json_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}_json"
 
