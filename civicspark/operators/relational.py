@@ -55,6 +55,17 @@ def join_zero_fill(left: DataFrame, right: DataFrame, on: str | list[str], count
     return left.join(right, on, "left").fillna(0, subset=list(counts))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, with its lineage cut.
+
+    For a small result (per-state rows, per-municipality counts) that several jobs read: each job
+    then reads the written rows instead of recomputing them from the raw inputs, and a lost
+    executor does not send the work back to the scans.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` written to the shared checkpoint folder, hinted for broadcast when it has at most
     ``max_rows`` rows.
@@ -64,6 +75,5 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     between a broadcast hash join and a shuffled join, so an unexpectedly large side never reaches
     the driver or every executor.
     """
-    scratch_root(df.sparkSession)
-    side = df.checkpoint()
+    side = materialize(df)
     return F.broadcast(side) if side.count() <= max_rows else side

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from civicspark.config import BASELINE_REGION_CODE, CENSUS_YEARS, JOIN_BROADCAST_ROWS
 from civicspark.functions.metrics import round_half_even
 from civicspark.operators.geography import Geography, region_flag_name
-from civicspark.operators.relational import broadcast_if_small
+from civicspark.operators.relational import broadcast_if_small, materialize
 from civicspark.plans import gold
 from civicspark.plans.lake import RawInputs, silver_frame
 from civicspark.plans.transfers import resolve_fields
@@ -68,7 +68,7 @@ def ols(df: DataFrame, geo: Geography, response: str = "sanctions_per_100k", bas
     spark = df.sparkSession
     terms = regression_terms(geo, baseline_region)
     schema = "term string, coefficient double, std_error double, t_value double, p_value double, r_squared double, n_obs bigint"
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in [response, *terms]]).dropna()
+    data = materialize(df.select(*[F.col(c).cast("double").alias(c) for c in [response, *terms]]).dropna())
     k = len(terms) + 1
     # Gram matrix of [1, terms]: k x k sums, aggregated on the executors.
     cols = [F.lit(1.0)] + [F.col(t) for t in terms]
@@ -115,6 +115,7 @@ def risk_classes(df: DataFrame) -> DataFrame:
     'medium', the rest 'low'; states without a rate are 'unrated'. The percentile rank and the
     state's ratio to the median rate are reported with the class.
     """
+    df = materialize(df)
     rated = df.where(F.col("sanctions_per_100k").isNotNull())
     w = Window.orderBy("sanctions_per_100k")
     median = rated.select(F.percentile("sanctions_per_100k", 0.5)).scalar()
@@ -191,7 +192,7 @@ def top_agencies(fact: DataFrame, k: int = 10) -> DataFrame:
 def top_municipalities(resolved: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` municipalities named by the most raw monthly records, with their share of them."""
     counts = resolved.groupBy("municipality_code").agg(F.count(F.lit(1)).alias("records"))
-    named = counts.where(F.col("municipality_code").isNotNull())
+    named = materialize(counts.where(F.col("municipality_code").isNotNull()))
     total = named.select(F.sum("records")).scalar()
     top = named.orderBy(F.col("records").desc(), F.col("municipality_code").asc()).limit(k)
     w = Window.orderBy(F.col("records").desc(), F.col("municipality_code").asc())
