@@ -54,3 +54,19 @@ def test_quarantine_fetches_text_without_shuffling_the_raw_records(spark, sf001)
     assert "BroadcastHashJoin" in plan_text(small)
     large = transfers.quarantined_records(records, geo, broadcast_rows=0)
     assert sorted(small.collect()) == sorted(large.collect())
+
+
+def test_file_duplicates_shuffle_digests_not_text(spark, sf001):
+    df = transfers.file_duplicates_table(read_raw(spark, sf001, "transfer_records"))
+    df.collect()
+    exchanges = [line for line in plan_text(df).splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not [line for line in exchanges if "record" in line]
+    assert "ReadSchema: struct<file_name:string,record:string>" in plan_text(df)
+
+
+def test_anomaly_statistics_are_broadcast_to_the_transfers(spark, sf001):
+    from civicspark.plans.lake import RawInputs, silver_frame
+
+    fact = silver_frame(RawInputs(spark, sf001), "fact_federal_transfers")
+    assert "BroadcastHashJoin" in plan_text(analysis.anomalies(fact))
+    assert "SortMergeJoin" in plan_text(analysis.anomalies(fact, broadcast_rows=0))
