@@ -15,7 +15,7 @@ from civicspark.config import DEFAULT_TRANSFER_TYPE, QUARANTINE_BROADCAST_ROWS,
 from civicspark.functions import json as J
 from civicspark.functions.cleaning import clean_date, clean_decimal, clean_geo_code, leading_month
 from civicspark.operators.geography import Geography
-from civicspark.operators.relational import broadcast_if_small, keep_first
+from civicspark.operators.relational import broadcast_if_small, keep_first, materialize
 from civicspark.schemas import SILVER, enforce_schema
 from civicspark.sources.raw import geography, read_raw, spread
 from civicspark.sources.transfers import monthly_records, scan_monthly_files as scan_monthly_files_table
@@ -132,8 +132,10 @@ def quarantined_records(
     ``(file_name, pos, reason)`` rows are checkpointed and counted; when there are at most
     ``broadcast_rows`` of them they are broadcast to the raw scan to pick up the record text, so the
     text column, the bulk of the table, is never shuffled. Beyond that both sides are shuffled.
+    The narrow resolved rows feed both the aggregation and the anti join, so they are computed
+    once into the checkpoint folder instead of parsing every record twice.
     """
-    resolved = resolve_fields(records, geo).select(*key, "file_name", "pos")
+    resolved = materialize(resolve_fields(records, geo).select(*key, "file_name", "pos"))
     kept = keep_first(resolved, list(key), ["file_name", "pos"], where=F.col("transfer_amount").isNotNull())
     left_out = resolved.join(kept.select("file_name", "pos"), ["file_name", "pos"], "left_anti")
     reasons = left_out.select(
