@@ -1,5 +1,5 @@
-"""Relational building blocks: keep-first dedupe, sorting, tagged unions, zero-filled joins and
-size-checked broadcasts."""
+"""Relational building blocks: keep-first dedupe, sorting, tagged unions, zero-filled joins,
+materialized intermediates and size-checked broadcasts."""
 
 from __future__ import annotations
 
@@ -58,9 +58,10 @@ def join_zero_fill(left: DataFrame, right: DataFrame, on: str | list[str], count
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` computed once into the shared checkpoint folder, with its lineage cut.
 
-    For a small result (per-state rows, per-municipality counts) that several jobs read: each job
-    then reads the written rows instead of recomputing them from the raw inputs, and a lost
-    executor does not send the work back to the scans.
+    For an intermediate result that several jobs or plan branches read (per-state rows,
+    per-municipality counts, narrow rows parsed from raw JSON): each one then reads the written
+    rows instead of recomputing them from the raw inputs, and a lost executor does not send the
+    work back to the scans.
     """
     scratch_root(df.sparkSession)
     return df.checkpoint()

@@ -82,18 +82,22 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._staged: set[str] = set()
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
     def staging_path(self, name: str) -> str:
         """A new folder for one build of ``name``, on the lake's filesystem."""
-        return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        self._staged.add(path)
+        return path
 
     def remove_staging(self, path: str) -> None:
-        """Delete a staging folder made by :meth:`staging_path` in this run."""
-        if not path.startswith(f"{self.root}/_staging/"):
-            raise ValueError(f"not a staging folder of this lake: {path}")
+        """Delete a staging folder handed out by :meth:`staging_path` of this object."""
+        if path not in self._staged:
+            raise ValueError(f"not a staging folder made here: {path}")
+        self._staged.discard(path)
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
