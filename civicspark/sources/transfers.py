@@ -22,9 +22,15 @@ def monthly_records(transfer_records: DataFrame) -> DataFrame:
 
 
 def scan_monthly_files(transfer_records: DataFrame) -> DataFrame:
-    """One row per monthly file with its year, month and number of elements (repeats included)."""
-    return (
-        monthly_records(transfer_records.select("file_name"))
-        .groupBy("file_name", "year", "month")
+    """One row per monthly file with its year, month and number of elements (repeats included).
+
+    Elements are counted per file name first, so the file-name pattern is matched once per file
+    rather than once per element.
+    """
+    name = F.col("file_name")
+    per_file = (
+        transfer_records.where(name.contains("federal_transfers_") & name.endswith(".json"))
+        .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("records"))
     )
+    return monthly_records(per_file).select("file_name", "year", "month", "records")
