@@ -231,3 +231,13 @@ def test_publish_keeps_previous_table_on_empty_result_and_cleans_staging(spark):
     assert sorted(tuple(r) for r in lk.read("silver", "t").collect()) == [(1, "a"), (2, "b")]
     assert os.listdir(f"{root}/_staging") == []
     assert [r.record_count for r in lk.versions().collect()] == [2]
+
+
+def test_late_landed_counts_per_landing_time(spark):
+    t0 = dt.datetime(2020, 1, 1)
+    week = dt.timedelta(days=7)
+    rows = [("a", t0), ("a", t0 + week), ("a", t0 + week + dt.timedelta(seconds=1)), ("a", t0 + week + dt.timedelta(seconds=1)),
+            ("a", None), ("b", None), (None, t0)]
+    df = spark.createDataFrame(rows, "file_name string, landed_at timestamp")
+    out = {r.file_name: (r.first_landed, r.last_landed, r.late_records) for r in transfers.late_landed_table(df).collect()}
+    assert out == {"a": (t0, t0 + week + dt.timedelta(seconds=1), 2), "b": (None, None, 0)}
