@@ -132,7 +132,15 @@ class Lake:
             raise
 
     def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> None:
-        """Write Parquet, replacing the table, or only the partitions written when partitioned."""
+        """Write Parquet, replacing the table, or only the partitions written when partitioned.
+
+        A partitioned write first rebalances rows on the partition columns, so each task writes
+        few table partitions instead of one small file for every partition it happens to hold;
+        adaptive execution splits a partition value that holds a large share of the rows over
+        several tasks and merges small ones.
+        """
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")

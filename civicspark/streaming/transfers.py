@@ -79,6 +79,7 @@ class SliceMerger:
         for path, cols in ((self.state_path, STATE_SCHEMA.fieldNames()), (self.table_path, FACT_COLUMNS)):
             (
                 merged.select(*cols)
+                .hint("rebalance", "year", "month")
                 .write.mode("overwrite")
                 .partitionBy("year", "month")
                 .option("partitionOverwriteMode", "dynamic")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import tempfile
 
@@ -124,6 +125,10 @@ def test_partitioned_write_replaces_only_written_months(spark, sf001):
     full = lake.write_partitioned_transfers(spark, sf001, lake_root=root)
     n = full.count()
     assert dict(full.dtypes)["year"] == "bigint"
+    table = f"{root}/silver/fact_federal_transfers_by_month"
+    months = glob.glob(f"{table}/year=*/month=*")
+    files = glob.glob(f"{table}/year=*/month=*/*.parquet")
+    assert months and len(files) <= 2 * len(months)
     lk = Lake(spark, root)
     may = full.where((F.col("year") == 2014) & (F.col("month") == 5)).count()
     one_month = full.where((F.col("year") == 2014) & (F.col("month") == 5)).orderBy("transfer_amount").limit(3).checkpoint()
