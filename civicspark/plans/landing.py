@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from civicspark.config import MAX_PAGES
 from civicspark.functions import json as J
+from civicspark.operators.relational import materialize
 from civicspark.sources.lake import Lake, new_lake_root
-from civicspark.sources.pages import body_kind, explode_array
+from civicspark.sources.pages import body_kind
 from civicspark.sources.raw import read_raw
 
 
@@ -106,28 +107,42 @@ def take_pages(pages: DataFrame, starts: DataFrame, max_pages: int = MAX_PAGES)
     return taken, summary
 
 
-def page_records(taken: DataFrame) -> DataFrame:
-    """Records of taken pages: array elements in order, or the lone object, with their sequence."""
-    arrays = explode_array(taken.where(F.col("kind") == "array").select("dataset", "page", "offset", "body"))
-    objects = taken.where(F.col("kind") == "object").select(
-        "dataset", "page", "offset", F.lit(0).alias("pos"), F.to_json(J.parse_strict(F.col("body"))).alias("record")
-    )
-    out = arrays.unionByName(objects)
-    return out.select(
+def page_records(taken: DataFrame, pages: DataFrame) -> DataFrame:
+    """Records of taken pages: array elements in order, or the lone object, with their sequence.
+
+    ``taken`` holds the narrow rows chosen by :func:`take_pages`; the bodies come from ``pages``
+    (:func:`latest_pages`, already partitioned by ``(dataset, page)``), so the join moves no body.
+    Each body is parsed once: an object becomes a one-element array before the explode.
+    """
+    bodies = taken.select("dataset", "page", "offset", "kind").join(pages.select("dataset", "page", "body"), ["dataset", "page"])
+    v = J.parse_strict(F.col("body"))
+    elements = F.when(F.col("kind") == "object", F.array(v)).otherwise(F.try_variant_get(v, "$", "array<variant>"))
+    exploded = bodies.select("dataset", "page", "offset", F.posexplode(elements).alias("pos", "element"))
+    return exploded.select(
         "dataset",
         (F.col("offset") + F.col("pos")).cast("bigint").alias("seq"),
         F.col("page").cast("int").alias("page"),
         F.col("pos").cast("int").alias("pos"),
-        "record",
+        F.to_json("element").alias("record"),
     )
 
 
+def page_index(pages: DataFrame) -> DataFrame:
+    """The narrow columns of :func:`latest_pages` (no body), computed once.
+
+    The stop rules read these columns in several branches; materializing them means each body is
+    scanned, shuffled and classified once for all of them.
+    """
+    return materialize(pages.drop("body"))
+
+
 def consolidate(landed_pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Each dataset's pages from page 1, in order, as one record sequence."""
     pages = latest_pages(landed_pages).where(F.col("page") >= 1)
-    starts = pages.select("dataset").distinct().withColumn("start_page", F.lit(1).cast("bigint"))
-    taken, _ = take_pages(pages, starts, max_pages)
-    return page_records(taken)
+    index = page_index(pages)
+    starts = index.select("dataset").distinct().withColumn("start_page", F.lit(1).cast("bigint"))
+    taken, _ = take_pages(index, starts, max_pages)
+    return page_records(taken, pages)
 
 
 def resume_from_checkpoints(landed_pages: DataFrame, checkpoints: DataFrame, max_pages: int = MAX_PAGES) -> tuple[DataFrame, DataFrame]:
@@ -138,6 +153,7 @@ def resume_from_checkpoints(landed_pages: DataFrame, checkpoints: DataFrame, max
     records continue the dataset's sequence after its prior total.
     """
     pages = latest_pages(landed_pages)
+    index = page_index(pages)
     datasets = landed_pages.select("dataset").unionByName(checkpoints.select("dataset")).distinct()
     cp = datasets.join(checkpoints.select("dataset", "last_page", "total_records", "completed"), "dataset", "left")
     done = F.coalesce(F.col("completed"), F.lit(False))
@@ -149,7 +165,7 @@ def resume_from_checkpoints(landed_pages: DataFrame, checkpoints: DataFrame, max
         F.coalesce(F.col("total_records"), F.lit(0)).alias("cp_total"),
         done.alias("cp_completed"),
     )
-    taken, summary = take_pages(pages, starts.select("dataset", "start_page"), max_pages)
+    taken, summary = take_pages(index, starts.select("dataset", "start_page"), max_pages)
     any_taken = F.col("new_records") > 0
     result = starts.join(summary.drop("start_page"), "dataset", "left").select(
         "dataset",
@@ -160,7 +176,7 @@ def resume_from_checkpoints(landed_pages: DataFrame, checkpoints: DataFrame, max
         F.when(any_taken, F.col("completed")).otherwise(F.col("cp_completed")).alias("completed"),
     )
     prior = starts.select("dataset", "prior_total")
-    records = page_records(taken).join(prior, "dataset").select(
+    records = page_records(taken, pages).join(prior, "dataset").select(
         "dataset", (F.col("seq") + F.col("prior_total")).cast("bigint").alias("seq"), "page", "pos", "record"
     )
     return records, result
