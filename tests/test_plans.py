@@ -70,3 +70,10 @@ def test_anomaly_statistics_are_broadcast_to_the_transfers(spark, sf001):
     fact = silver_frame(RawInputs(spark, sf001), "fact_federal_transfers")
     assert "BroadcastHashJoin" in plan_text(analysis.anomalies(fact))
     assert "SortMergeJoin" in plan_text(analysis.anomalies(fact, broadcast_rows=0))
+
+
+def test_consolidation_reads_page_bodies_once_after_the_index(spark, sf001):
+    from civicspark.plans import landing
+
+    text = plan_text(landing.consolidate(read_raw(spark, sf001, "landed_pages")))
+    assert text.count("body:string>") == 1
