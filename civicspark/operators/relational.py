@@ -3,6 +3,7 @@ materialized intermediates and size-checked broadcasts."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -56,25 +57,14 @@ def join_zero_fill(left: DataFrame, right: DataFrame, on: str | list[str], count
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` computed once into the shared checkpoint folder, with its lineage cut.
+    """``df`` computed once into Parquet files under the shared checkpoint folder.
 
     For an intermediate result that several jobs or plan branches read (per-state rows,
     per-municipality counts, narrow rows parsed from raw JSON): each one then reads the written
     rows instead of recomputing them from the raw inputs, and a lost executor does not send the
-    work back to the scans.
+    work back to the scans. Spark knows the size of what it reads back in bytes, so it broadcasts
+    the side of a join only below ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    scratch_root(df.sparkSession)
-    return df.checkpoint()
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, hinted for broadcast when it has at most
-    ``max_rows`` rows.
-
-    Meant for the small side of a join whose large side should not be shuffled (per-key
-    statistics joined back to every row, say). The side is computed once; its row count decides
-    between a broadcast hash join and a shuffled join, so an unexpectedly large side never reaches
-    the driver or every executor.
-    """
-    side = materialize(df)
-    return F.broadcast(side) if side.count() <= max_rows else side
+    path = f"{scratch_root(df.sparkSession).rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
