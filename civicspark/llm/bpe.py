@@ -13,6 +13,7 @@ normalisation. The file's path must be readable on every executor.
 from __future__ import annotations
 
 import json
+import os
 from array import array
 from functools import lru_cache
 
@@ -197,8 +198,14 @@ def decode_column(ids: Column, vocabulary: str) -> Column:
     return decode(ids)
 
 
-def encoded_documents(spark: SparkSession, root: str, vocabulary: str) -> DataFrame:
+def default_vocabulary() -> str:
+    """The vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+
+
+def encoded_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
+    vocabulary = vocabulary or default_vocabulary()
     docs = read_raw(spark, root, "documents")
     ids = docs.select("doc_id", encode_column(F.col("text"), vocabulary).alias("ids"))
     both = ids.select("doc_id", "ids", decode_column(F.col("ids"), vocabulary).alias("decoded"))

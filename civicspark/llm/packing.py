@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from civicspark.llm.bpe import WORD_PATTERN, BytePairCodec
+from civicspark.llm.bpe import WORD_PATTERN, BytePairCodec, default_vocabulary
 from civicspark.operators.relational import materialize
 from civicspark.sources.raw import read_raw
 
@@ -250,6 +250,6 @@ def pack_documents(
     return whole.union(fitted).union(laid)
 
 
-def packed_documents(spark: SparkSession, root: str, vocabulary: str) -> DataFrame:
+def packed_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """The documents under ``root`` packed into training sequences."""
-    return pack_documents(read_raw(spark, root, "documents").select("doc_id", "text"), vocabulary)
+    return pack_documents(read_raw(spark, root, "documents").select("doc_id", "text"), vocabulary or default_vocabulary())

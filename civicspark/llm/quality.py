@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from civicspark.llm.labels import held_out, learnable, sample
 from civicspark.llm.textblocks import byte_blocks, lower_ascii, word_hashes, words
-from civicspark.operators.relational import materialize
 from civicspark.sources.raw import read_raw
 
 # Labelled documents that the model is fitted to, at most.
@@ -114,29 +113,39 @@ def _statistics_column(text: Column) -> Column:
     return column(text)
 
 
-def quality_scores(
+def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     label: str = "quality",
     training_rows: int = TRAINING_ROWS,
-) -> DataFrame:
+) -> QuadraticDiscriminant:
+    """A model of the labelled documents that are not held out, at most ``training_rows`` of them."""
+    known = sample(learnable(labels.select(F.col(id_col).alias("id"), label), label, "id"), training_rows, "id")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id")
+    rows = texts.select(_statistics_column(F.col("text")).alias("x"), label).collect()
+    return QuadraticDiscriminant.fit(np.array([r[0] for r in rows]), np.array([r[1] for r in rows]))
+
+
+def score_column(text: Column, model: QuadraticDiscriminant) -> Column:
+    """Probability that a text is good; null counts as empty."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(statistics(texts)))
+
+    return score(text)
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label: str = "quality") -> DataFrame:
     """(id, held_out, score, predicted) for every row of ``docs``; only the text decides the score.
 
     ``predicted`` is 1 from a score of 0.3. Null counts as empty. Without usable labels every score is
     one half. Repeated rows get equal scores. Other columns are ignored.
     """
-    measured = materialize(docs.select(F.col(id_col).alias("id"), _statistics_column(F.col(text_col)).alias("x")))
-    known = learnable(labels.select(F.col(id_col).alias("id"), label), label, "id")
-    rows = sample(measured.join(known, "id"), training_rows, "id").select("x", label).collect()
-    model = QuadraticDiscriminant.fit(np.array([r[0] for r in rows]), np.array([r[1] for r in rows]))
-
-    @F.arrow_udf("double")
-    def score(x: pa.Array) -> pa.Array:
-        return pa.array(model.score(x.flatten().to_numpy().reshape(len(x), -1)))
-
-    scored = measured.select(F.col("id").alias(id_col), held_out("id").alias("held_out"), score("x").alias("score"))
+    model = fit_quality(docs, labels, id_col, text_col, label)
+    scored = docs.select(id_col, held_out(id_col).alias("held_out"), score_column(F.col(text_col), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 

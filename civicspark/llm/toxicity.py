@@ -170,7 +170,7 @@ def toxicity_scores(
     unknown = docs.select("id").where(F.col("id").isNotNull() & ~held_out("id"))
     other = sample(unknown.distinct(), other_rows, "id").withColumn("toxic", F.lit(False))
     picked = materialize(toxic.union(other))  # at most toxic_rows + other_rows ids
-    rows = docs.join(picked, "id").where("text is not null").select("toxic", "text").distinct().collect()
+    rows = docs.join(F.broadcast(picked), "id").where("text is not null").select("toxic", "text").distinct().collect()
     model = fit([r.text for r in rows if r.toxic], [r.text for r in rows if not r.toxic], prior)
 
     @F.arrow_udf("double")
