@@ -29,14 +29,6 @@ DEFAULT_TRANSFER_TYPE = "FEDERAL_TRANSFER"
 # Key on which repeated transfers collapse (the municipality is not part of it).
 TRANSFER_KEY = ("year", "month", "transfer_type", "transfer_amount")
 
-# Most quarantined transfer records sent to every task to fetch their raw text; above it the raw
-# records are shuffled to meet them instead.
-QUARANTINE_BROADCAST_ROWS = 2_000_000
-
-# Most rows of per-key statistics (one row per municipality, say) broadcast to join back to every
-# row of a large table; above it both sides are shuffled on the key.
-JOIN_BROADCAST_ROWS = 1_000_000
-
 # Page cap of paged API downloads.
 MAX_PAGES = 1000
 

@@ -1,8 +1,8 @@
 """The geographic hierarchy: municipality -> state -> region.
 
-The state table is small and fixed in size (one row per state), so it is collected once, with its
-size checked, and used as literals (known codes, abbreviation lookup, one column per state or
-region) and as an explicit broadcast side of joins.
+The state table has one row per state. It is collected once and used as literals (known codes,
+abbreviation lookup, one column per state or region); joins with it are left to Spark, which broadcasts
+it by its size.
 """
 
 from __future__ import annotations
@@ -12,9 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest state table accepted; larger input means the wrong table was passed.
-MAX_STATES = 1000
-
 
 @dataclass(frozen=True)
 class State:
@@ -30,9 +27,7 @@ class Geography:
 
     def __init__(self, states_df: DataFrame):
         cols = ["state_code", "uf", "state_name", "region_code", "region_name"]
-        rows = states_df.select(*cols).limit(MAX_STATES + 1).collect()
-        if len(rows) > MAX_STATES:
-            raise ValueError(f"state table has more than {MAX_STATES} rows")
+        rows = states_df.select(*cols).collect()
         self.df = states_df.select(*cols)
         self.states = sorted((State(*r) for r in rows), key=lambda s: s.state_code)
 
@@ -50,8 +45,8 @@ class Geography:
         return sorted({(s.region_code, s.region_name) for s in self.states})
 
     def lookup(self) -> DataFrame:
-        """The state table as a broadcast join side (its size is bounded by ``MAX_STATES``)."""
-        return F.broadcast(self.df.select("state_code", "state_name", "region_code", "region_name"))
+        """The state table as a join side."""
+        return self.df.select("state_code", "state_name", "region_code", "region_name")
 
     def enrich(self, df: DataFrame, state_col: str = "state_code", unknown: bool = True) -> DataFrame:
         """Add state and region names for ``state_col``; unknown states get 'Unknown' and region '0'."""

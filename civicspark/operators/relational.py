@@ -1,5 +1,4 @@
-"""Relational building blocks: keep-first dedupe, sorting, tagged unions, zero-filled joins,
-materialized intermediates and size-checked broadcasts."""
+"""Relational building blocks: keep-first dedupe, zero-filled joins and materialized intermediates."""
 
 from __future__ import annotations
 
@@ -35,22 +34,6 @@ def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[str], where: C
     return out.select(*key, *[F.col(f"_first.{c}").alias(c) for c in order + rest])
 
 
-def sort_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Global ascending sort with NULLs last."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
-
-
-def union_sources(parts: dict[str, DataFrame], tag: str = "source") -> DataFrame:
-    """UNION ALL of several inputs, each tagged with its origin; columns are matched by name."""
-    out = None
-    for name, df in parts.items():
-        tagged = df.withColumn(tag, F.lit(name))
-        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
-    if out is None:
-        raise ValueError("no inputs")
-    return out
-
-
 def join_zero_fill(left: DataFrame, right: DataFrame, on: str | list[str], counts: Sequence[str]) -> DataFrame:
     """Left join aggregates onto a spine; missing counts become 0, other missing measures stay NULL."""
     return left.join(right, on, "left").fillna(0, subset=list(counts))

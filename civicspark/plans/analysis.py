@@ -16,10 +16,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicspark.config import BASELINE_REGION_CODE, CENSUS_YEARS, JOIN_BROADCAST_ROWS
+from civicspark.config import BASELINE_REGION_CODE, CENSUS_YEARS
 from civicspark.functions.metrics import round_half_even
 from civicspark.operators.geography import Geography, region_flag_name
-from civicspark.operators.relational import broadcast_if_small, materialize
+from civicspark.operators.relational import materialize
 from civicspark.plans import gold
 from civicspark.plans.lake import RawInputs, silver_frame
 from civicspark.plans.transfers import resolve_fields
@@ -225,29 +225,24 @@ def top_growth(socio: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def anomalies(
-    fact: DataFrame, threshold: float = 3.0, min_transfers: int = 5, broadcast_rows: int = JOIN_BROADCAST_ROWS
-) -> DataFrame:
+def anomalies(fact: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Transfers far from their municipality's usual amount.
 
     Per municipality, the mean and standard deviation of log amounts are aggregated and joined back
     to its transfers; a transfer is flagged when its log amount lies more than ``threshold``
-    standard deviations from the mean. Municipalities with fewer than ``min_transfers`` transfers
-    are not scored. Log amounts tame the heavy right tail of transfer values. The statistics have
-    one row per municipality and are broadcast when at most ``broadcast_rows``, so the transfers
-    are not shuffled by municipality, where one large city would weigh on a single task.
+    standard deviations from the mean. Log amounts tame the heavy right tail of transfer values. The
+    transfers are computed once and the statistics written out with one row per municipality, so
+    Spark broadcasts them when they are small and one large city does not weigh on a single task.
     """
-    rows = fact.where(F.col("municipality_code").isNotNull() & (F.col("transfer_amount") > 0)).withColumn(
-        "log_amount", F.ln("transfer_amount")
+    rows = materialize(
+        fact.where(F.col("municipality_code").isNotNull() & (F.col("transfer_amount") > 0)).withColumn("log_amount", F.ln("transfer_amount"))
     )
     stats = rows.groupBy("municipality_code").agg(
         F.count(F.lit(1)).alias("municipality_transfers"),
         F.avg("log_amount").alias("mean_log"),
         F.stddev_samp("log_amount").alias("sd_log"),
     )
-    scored = rows.join(broadcast_if_small(stats, broadcast_rows), "municipality_code").where(
-        (F.col("municipality_transfers") >= min_transfers) & (F.col("sd_log") > 0)
-    )
+    scored = rows.join(materialize(stats), "municipality_code").where("sd_log > 0")
     z = (F.col("log_amount") - F.col("mean_log")) / F.col("sd_log")
     return scored.select(
         "municipality_code",

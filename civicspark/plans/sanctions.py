@@ -17,7 +17,7 @@ from civicspark.functions import json as J
 from civicspark.functions.cleaning import clean_date, entity_type, mask_tax_id, state_code_from_text, surrogate_id
 from civicspark.operators.geography import Geography
 from civicspark.schemas import SILVER, enforce_schema
-from civicspark.sources.raw import geography, read_raw, spread
+from civicspark.sources.raw import geography, read_raw
 
 
 def _by_registry(registry: Column, pick, fields: dict[str, RegistryFields]) -> Column:
@@ -76,7 +76,7 @@ def sanction_columns(records: DataFrame, geo: Geography, fields=REGISTRY_FIELDS)
     and kinds in the next, so the final rules refer to columns instead of repeating lookups.
     """
     reg = F.col("registry")
-    parsed = spread(records.select("registry", "pos", "record")).select(
+    parsed = records.select(
         "registry", "pos", "record", J.parse(F.col("record")).alias("_v")
     )
     v = F.col("_v")

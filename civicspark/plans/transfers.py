@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicspark.config import DEFAULT_TRANSFER_TYPE, QUARANTINE_BROADCAST_ROWS, TRANSFER_KEY
+from civicspark.config import DEFAULT_TRANSFER_TYPE, TRANSFER_KEY
 from civicspark.functions import json as J
 from civicspark.functions.cleaning import clean_date, clean_decimal, clean_geo_code, leading_month
 from civicspark.operators.geography import Geography
-from civicspark.operators.relational import broadcast_if_small, keep_first, materialize
+from civicspark.operators.relational import keep_first, materialize
 from civicspark.schemas import SILVER, enforce_schema
-from civicspark.sources.raw import geography, read_raw, spread
+from civicspark.sources.raw import geography, read_raw
 from civicspark.sources.transfers import monthly_records, scan_monthly_files as scan_monthly_files_table
 
 DATE_FIELDS = ("dataRecebimento", "data", "mesReferencia", "mesAno")
@@ -90,7 +90,7 @@ def resolve_fields(records: DataFrame, geo: Geography) -> DataFrame:
     The record is parsed once; its fields and their JSON kinds are computed in their own
     projections before the resolution rules refer to them.
     """
-    monthly = spread(monthly_records(records.select("file_name", "pos", "record"))).select(
+    monthly = monthly_records(records.select("file_name", "pos", "record")).select(
         "file_name", "pos", "year", "month", J.parse(F.col("record")).alias("_v")
     )
     staged = J.with_fields(monthly, F.col("_v"), TRANSFER_PATHS)
@@ -118,20 +118,14 @@ def fact_federal_transfers(records: DataFrame, geo: Geography, key: tuple[str, .
     return enforce_schema(first_per_key(resolve_fields(records, geo), key), SILVER["fact_federal_transfers"])
 
 
-def quarantined_records(
-    records: DataFrame,
-    geo: Geography,
-    key: tuple[str, ...] = TRANSFER_KEY,
-    broadcast_rows: int = QUARANTINE_BROADCAST_ROWS,
-) -> DataFrame:
+def quarantined_records(records: DataFrame, geo: Geography, key: tuple[str, ...] = TRANSFER_KEY) -> DataFrame:
     """Monthly records left out of the fact table, with the reason and their raw text.
 
     'no_amount' when no amount resolves, else 'duplicate_key' when an earlier record has the same key.
     The kept records are found by the same keep-first aggregation and removed with an anti join on
     ``(file_name, pos)``, which spreads evenly whatever the skew of the key. The left-out
-    ``(file_name, pos, reason)`` rows are checkpointed and counted; when there are at most
-    ``broadcast_rows`` of them they are broadcast to the raw scan to pick up the record text, so the
-    text column, the bulk of the table, is never shuffled. Beyond that both sides are shuffled.
+    ``(file_name, pos, reason)`` rows are written out, so Spark knows their size in bytes when it joins
+    them to the raw scan for the record text: a small side is broadcast and the text stays in place.
     The narrow resolved rows feed both the aggregation and the anti join, so they are computed
     once into the checkpoint folder instead of parsing every record twice.
     """
@@ -143,9 +137,8 @@ def quarantined_records(
         "pos",
         F.when(F.col("transfer_amount").isNull(), "no_amount").otherwise("duplicate_key").alias("reason"),
     )
-    side = broadcast_if_small(reasons, broadcast_rows)
     raw = monthly_records(records.select("file_name", "pos", "record")).select("file_name", "pos", "record")
-    return raw.join(side, ["file_name", "pos"]).select("file_name", "pos", "reason", "record")
+    return raw.join(materialize(reasons), ["file_name", "pos"]).select("file_name", "pos", "reason", "record")
 
 
 def derive_month_column(v: Column) -> Column:
@@ -159,14 +152,14 @@ def derive_month_column(v: Column) -> Column:
 
 def derive_month_table(records: DataFrame) -> DataFrame:
     v = J.parse(F.col("record"))
-    return spread(records.select("file_name", "pos", "record")).select("file_name", "pos", derive_month_column(v).alias("month"))
+    return records.select("file_name", "pos", derive_month_column(v).alias("month"))
 
 
 def late_transfer_table(records: DataFrame) -> DataFrame:
     """Per monthly file: records, records received in an earlier month than the file's, and the
     earliest such receipt date."""
     v = J.parse(F.col("record"))
-    rows = spread(monthly_records(records.select("file_name", "pos", "record"))).select(
+    rows = monthly_records(records.select("file_name", "pos", "record")).select(
         "file_name", "year", "month", clean_date(J.as_text(J.field(v, "dataRecebimento"))).alias("receipt")
     )
     receipt_period = F.year("receipt") * 12 + F.month("receipt")

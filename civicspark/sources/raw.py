@@ -17,18 +17,3 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def geography(spark: SparkSession, root: str) -> Geography:
     return Geography(read_raw(spark, root, "geo_states"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small scan over the cluster's cores before CPU-heavy per-row work (JSON parsing).
-
-    A table held in a few large row groups scans as a few partitions; when there are fewer than the
-    default parallelism, rows are redistributed round-robin. Large inputs already split into many
-    partitions are left as they are, so no shuffle is added at scale. Streams are left untouched.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -86,8 +86,7 @@ def test_anomalies_match_brute_force(spark, sf001):
 
     fact = silver_frame(RawInputs(spark, sf001), "fact_federal_transfers")
     rows = fact.select("municipality_code", "year", "month", "transfer_type", "transfer_amount").collect()
-    for broadcast_rows in (1_000_000, 0):
-        got = analysis.anomalies(fact, threshold=2.0, broadcast_rows=broadcast_rows).collect()
-        got = {(r.municipality_code, r.year, r.month, r.transfer_type, r.transfer_amount, r.z_score) for r in got}
-        want = brute_force_anomalies(rows, threshold=2.0)
-        assert want and got == want
+    got = analysis.anomalies(fact, threshold=2.0).collect()
+    got = {(r.municipality_code, r.year, r.month, r.transfer_type, r.transfer_amount, r.z_score) for r in got}
+    want = brute_force_anomalies(rows, threshold=2.0)
+    assert want and got == want

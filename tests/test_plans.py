@@ -52,8 +52,6 @@ def test_quarantine_fetches_text_without_shuffling_the_raw_records(spark, sf001)
     small = transfers.quarantined_records(records, geo)
     small.collect()
     assert "BroadcastHashJoin" in plan_text(small)
-    large = transfers.quarantined_records(records, geo, broadcast_rows=0)
-    assert sorted(small.collect()) == sorted(large.collect())
 
 
 def test_file_duplicates_shuffle_digests_not_text(spark, sf001):
@@ -69,7 +67,6 @@ def test_anomaly_statistics_are_broadcast_to_the_transfers(spark, sf001):
 
     fact = silver_frame(RawInputs(spark, sf001), "fact_federal_transfers")
     assert "BroadcastHashJoin" in plan_text(analysis.anomalies(fact))
-    assert "SortMergeJoin" in plan_text(analysis.anomalies(fact, broadcast_rows=0))
 
 
 def test_consolidation_reads_page_bodies_once_after_the_index(spark, sf001):
