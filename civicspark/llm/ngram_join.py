@@ -69,10 +69,11 @@ def _shingle_column(text: Column, share: str, percent: int) -> Column:
 
 def _with_likely_partner(classes: DataFrame, percent: int) -> DataFrame:
     """Ids of the classes that share enough of their first shingles with others."""
-    first = classes.select("id", "n", F.explode("hashes").alias("h"))
+    first = classes.select("id", F.explode("hashes").alias("h"))
     shared = first.groupBy("h").agg(F.count("*").alias("sets")).where("sets > 1").select("h")
     partner = F.expr(f"1 + ((n * {percent} + 99) div 100) div 20")
-    return first.join(shared, "h").groupBy("id", "n").count().where(F.col("count") >= partner).select("id")
+    common = first.join(shared, "h").groupBy("id").count()
+    return common.join(classes.select("id", "n"), "id").where(F.col("count") >= partner).select("id").distinct()
 
 
 def _rare_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -146,8 +147,8 @@ def near_duplicate_components(
     Words are runs of characters other than white space, compared with A-Z in lower case; the set is
     the distinct five-word shingles, or the whole word sequence of a shorter text. ``component_id``
     is the smallest id reachable by links, the row's own included. A null, empty or blank text has no
-    shingles and is a component of its own. Rows that repeat an id give a row each. A row without an
-    id belongs to no component. Other columns are ignored.
+    shingles and is a component of its own. Rows that repeat an id give a row each, and the links of the
+    smallest of their texts count. A row without an id belongs to no component. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = docs.where("id is not null")
@@ -160,10 +161,10 @@ def near_duplicate_components(
     likely = materialize(_with_likely_partner(classes, percent))
     sets = materialize(
         known.join(likely, "id", "left_semi")
+        .groupBy("id")
+        .agg(F.min("text").alias("text"))
         .select("id", _shingle_column(F.col("text"), "all", percent).alias("s"))
-        .select("id", "s.n", "s.digest", "s.hashes")
-        .join(classes.select("id", "digest"), ["id", "digest"], "left_semi")
-        .dropDuplicates(["id", "digest"])
+        .select("id", "s.n", "s.hashes")
     )
     parts = materialize(_rare_first_prefixes(sets, percent).withColumn("part", F.col("id")))
     group = parts.select(F.xxhash64("n", "prefix").alias("key"), "id", "n", "part")

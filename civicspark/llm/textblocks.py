@@ -1,7 +1,7 @@
 """Texts as blocks of UTF-8 bytes, for work on whole columns inside a task.
 
 Arrow hands a task its texts as one byte buffer with offsets. Words, their hashes and word shingles
-are found on that buffer with array operations, a few megabytes at a time, so memory does not depend
+are found on that buffer with array operations, a block at a time, so memory does not depend
 on how many texts a batch holds. White space is the space and the control characters 9 to 13; none
 of these bytes occurs inside another character's UTF-8 form.
 """
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 18  # the arrays of a block then fit into a core's cache
 SHINGLE_WORDS = 5
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
