@@ -50,4 +50,6 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = f"{scratch_root(df.sparkSession).rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
+    # The files of the finished job's shuffles go only when the driver collects the plans that made them.
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
