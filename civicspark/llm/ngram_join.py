@@ -31,7 +31,7 @@ from civicspark.operators.relational import materialize
 from civicspark.sources.raw import read_raw
 
 SIMILARITY_PERCENT = 80
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 1
 
 
 def _least_common(n, percent: int):
@@ -113,8 +113,11 @@ def _merged(parts: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(keyed: DataFrame, seed: int, percent: int) -> DataFrame:
-    """Pair every row of ``keyed`` (key, id, n, part) with one row of its key, where parts differ."""
-    pivot = keyed.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(seed)), "id", "n", "part")).alias("p"))
+    """Pair every row of ``keyed`` (key, id, n, alone, part) with one row of its key, where parts differ.
+
+    That row has the fewest shingles of its own: the text that others of its key were made from.
+    """
+    pivot = keyed.groupBy("key").agg(F.min(F.struct("alone", F.xxhash64("id", F.lit(seed)), "id", "n", "part")).alias("p"))
     fits = F.least("n", "p.n") * 100 >= F.greatest("n", "p.n") * percent
     pairs = keyed.join(pivot, "key").where((F.col("part") != F.col("p.part")) & fits)
     return pairs.select(F.col("id").alias("a"), F.col("p.id").alias("b")).distinct()
@@ -167,7 +170,7 @@ def near_duplicate_components(
         .select("id", "s.n", "s.hashes")
     )
     parts = materialize(_rare_first_prefixes(sets, percent).withColumn("part", F.col("id")))
-    group = parts.select(F.xxhash64("n", "prefix").alias("key"), "id", "n", "part")
+    group = parts.select(F.xxhash64("n", "prefix").alias("key"), "id", "n", "alone", "part")
     parts = _merged(parts, _linked(_pivot_pairs(group, 0, percent), sets, percent))
 
     def listed() -> DataFrame:
