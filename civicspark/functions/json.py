@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+END_MARK = "end of document"
+
+# Texts up to this size always fit into a VARIANT.
+PARSED_BYTES = 16_000_000
+
 _NUMERIC_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
 
@@ -23,13 +28,16 @@ def parse_strict(text: Column | str) -> Column:
     """Parse text that must hold exactly one JSON value (white space around it allowed), else NULL.
 
     ``try_parse_json`` stops after the first value and ignores what follows, so ``[1] [2]`` or
-    ``{"a":1},`` would pass. Wrapping the text in brackets turns any trailing content into a parse
-    error or a second element, and the single element is then the value itself.
+    ``{"a":1}]`` would pass. The text is therefore parsed as the first of two elements, the second a
+    known mark: text that closes the array early, or holds a second value, displaces the mark. A text
+    that fails and is so large that its size may be the reason raises an error, as it may be valid.
     """
     text = F.col(text) if isinstance(text, str) else text
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    return F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    two = F.size(F.try_variant_get(marked, "$", "array<variant>")) == 2
+    whole = two & (F.try_variant_get(marked, "$[1]", "string") == END_MARK)
+    too_large = F.raise_error(F.concat(F.lit("JSON text too large to parse: bytes "), F.octet_length(text))).cast("variant")
+    return F.when(whole, F.try_variant_get(marked, "$[0]", "variant")).when(F.octet_length(text) > PARSED_BYTES, too_large)
 
 
 def field(v: Column, name: str) -> Column:

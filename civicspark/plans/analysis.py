@@ -63,7 +63,8 @@ def ols(df: DataFrame, geo: Geography, response: str = "sanctions_per_100k", bas
 
     Rows with a NULL in any variable are dropped. Returns one row per term with its estimate,
     standard error, t value and two-sided p value, plus R-squared and the number of rows; empty when
-    the terms are linearly dependent or there are no more rows than terms.
+    the terms are linearly dependent or there are no more rows than terms. A response that never varies
+    has no R-squared, t or p values.
     """
     spark = df.sparkSession
     terms = regression_terms(geo, baseline_region)
@@ -73,6 +74,7 @@ def ols(df: DataFrame, geo: Geography, response: str = "sanctions_per_100k", bas
     # Gram matrix of [1, terms]: k x k sums, aggregated on the executors.
     cols = [F.lit(1.0)] + [F.col(t) for t in terms]
     gram_row = data.agg(*[F.sum(cols[a] * cols[b]).alias(f"g{a}_{b}") for a in range(k) for b in range(a, k)]).collect()[0]
+    least, most = data.agg(F.min(response), F.max(response)).first()
     n = int(gram_row["g0_0"] or 0)
     if n <= k:
         return spark.createDataFrame([], schema)
@@ -82,6 +84,9 @@ def ols(df: DataFrame, geo: Geography, response: str = "sanctions_per_100k", bas
             gram[a, b] = gram[b, a] = gram_row[f"g{a}_{b}"]
     if np.linalg.matrix_rank(gram) < k:
         return spark.createDataFrame([], schema)
+    if least == most:  # an exact fit by the intercept alone, which explains no variance
+        rows = [(name, least if name == "intercept" else 0.0, 0.0, None, None, None, n) for name in ["intercept", *terms]]
+        return spark.createDataFrame(rows, schema)
     features = VectorAssembler(inputCols=terms, outputCol="features").transform(data)
     model = LinearRegression(
         featuresCol="features", labelCol=response, solver="normal", regParam=0.0, fitIntercept=True, standardization=False

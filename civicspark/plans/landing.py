@@ -77,7 +77,7 @@ def take_pages(pages: DataFrame, starts: DataFrame, max_pages: int = MAX_PAGES)
         )
         .withColumn(
             "limit_page",
-            F.when(F.coalesce(F.col("paginated"), F.lit(True)), F.lit(max_pages)).otherwise(F.col("start_page")),
+            F.when(F.coalesce(F.col("paginated"), F.lit(True)), F.col("start_page") + max_pages - 1).otherwise(F.col("start_page")),
         )
         .withColumn("last_allowed", F.least(F.col("stop") - 1, F.col("limit_page")))
     )
@@ -175,11 +175,8 @@ def resume_from_checkpoints(landed_pages: DataFrame, checkpoints: DataFrame, max
         F.when(any_taken, F.col("prior_total") + F.col("new_records")).otherwise(F.col("cp_total")).cast("bigint").alias("total_records"),
         F.when(any_taken, F.col("completed")).otherwise(F.col("cp_completed")).alias("completed"),
     )
-    prior = starts.select("dataset", "prior_total")
-    records = page_records(taken, pages).join(prior, "dataset").select(
-        "dataset", (F.col("seq") + F.col("prior_total")).cast("bigint").alias("seq"), "page", "pos", "record"
-    )
-    return records, result
+    taken = taken.join(starts.select("dataset", "prior_total"), "dataset").withColumn("offset", F.col("offset") + F.col("prior_total"))
+    return page_records(taken, pages), result
 
 
 def content_hash_decisions(landed_pages: DataFrame, fast: bool = False) -> DataFrame:
@@ -242,28 +239,55 @@ def consolidate_pages(spark: SparkSession, root: str) -> DataFrame:
     return consolidate(read_raw(spark, root, "landed_pages"))
 
 
+def _replace_parts(lake: Lake, name: str, rows: DataFrame, by: list[str]) -> None:
+    """Write ``rows`` into a bronze table, replacing only the parts of it that they belong to."""
+    writer = rows.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*by).parquet(lake.path("bronze", name))
+
+
 def append_new_pages(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
-    """Resume downloads from their checkpoints: append the new records to the lake's page records,
-    then write the advanced checkpoints (records first, so a failure never advances a checkpoint)."""
+    """Resume downloads from their checkpoints: add the new records to the lake's page records, then
+    write the advanced checkpoints (records first, so a failure never advances a checkpoint).
+
+    The checkpoints that the last run left in the lake take precedence over the raw ones. Records are
+    stored by dataset and start page: a run that repeats one writes the same part again, and parts of
+    other start pages stay as they are.
+    """
     lake = Lake(spark, lake_root or new_lake_root(spark))
-    records, checkpoints = resume_from_checkpoints(read_raw(spark, root, "landed_pages"), read_raw(spark, root, "page_checkpoints"))
-    records.write.mode("append").parquet(lake.path("bronze", "page_records"))
-    cps = checkpoints.withColumn("last_updated", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss"))
-    cps.write.mode("overwrite").parquet(lake.path("bronze", "page_checkpoints"))
-    return spark.read.parquet(lake.path("bronze", "page_checkpoints")).select(*checkpoints.columns)
+    columns = ["dataset", "last_page", "total_records", "completed"]
+    checkpoints = read_raw(spark, root, "page_checkpoints").select(columns)
+    stored = lake.read("bronze", "page_checkpoints")
+    if stored is not None:
+        checkpoints = materialize(stored.select(columns).unionByName(checkpoints.join(stored, "dataset", "left_anti")))
+    records, advanced = resume_from_checkpoints(read_raw(spark, root, "landed_pages"), checkpoints)
+    advanced = materialize(advanced)
+    _replace_parts(lake, "page_records", records.join(advanced.select("dataset", "start_page"), "dataset"), ["dataset", "start_page"])
+    stamped = advanced.withColumn("last_updated", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss"))
+    stamped.write.mode("overwrite").parquet(lake.path("bronze", "page_checkpoints"))
+    return advanced
 
 
 def upsert_by_content_hash(spark: SparkSession, root: str, fast: bool = False, lake_root: str | None = None) -> DataFrame:
-    """Decide per page whether its latest payload must land, and append those payloads with their MD5."""
+    """Decide per page whether its latest payload must land, and store those payloads with their MD5.
+
+    A payload replaces the one stored for its page; where the lake already holds the same MD5, nothing
+    is written. Payloads are stored by dataset, so only datasets with a changed page are rewritten.
+    """
     lake = Lake(spark, lake_root or new_lake_root(spark))
-    decisions = content_hash_decisions(read_raw(spark, root, "landed_pages"), fast)
-    path = lake.path("bronze", "payload_decisions")
-    decisions.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
-    written.where(F.col("action") == "land").select("dataset", "page", "md5", "fetched_at", "body").write.mode("append").parquet(
-        lake.path("bronze", "payloads")
-    )
-    return written.select("dataset", "page", "md5", "action")
+    pages = read_raw(spark, root, "landed_pages")
+    decisions = materialize(content_hash_decisions(pages, fast).drop("body"))
+    landing = decisions.where("action = 'land'").select("dataset", "page", "md5", "fetched_at")
+    stored = lake.read("bronze", "payloads")
+    if stored is not None:
+        landing = landing.join(stored.select("dataset", "page", "md5"), ["dataset", "page", "md5"], "left_anti")
+    key = ["dataset", "page", "fetched_at"]
+    bodies = pages.select(*key, "body").groupBy(*key).agg(F.max("body").alias("body"))
+    changed = materialize(landing.join(bodies, key).select("dataset", "page", "md5", "fetched_at", "body"))
+    if stored is not None:
+        same = stored.join(changed.select("dataset").distinct(), "dataset", "left_semi").join(changed, ["dataset", "page"], "left_anti")
+        changed = materialize(changed.unionByName(same))
+    _replace_parts(lake, "payloads", changed, ["dataset"])
+    return decisions.select("dataset", "page", "md5", "action")
 
 
 def expand_month_ranges(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,8 @@ from civicspark.operators.geography import Geography
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A raw table. Its JSON records may repeat a key, of which the last value then counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

@@ -90,3 +90,15 @@ def test_anomalies_match_brute_force(spark, sf001):
     got = {(r.municipality_code, r.year, r.month, r.transfer_type, r.transfer_amount, r.z_score) for r in got}
     want = brute_force_anomalies(rows, threshold=2.0)
     assert want and got == want
+
+
+def test_regression_of_a_constant_response(spark, sf001):
+    from civicspark.sources.raw import geography
+
+    geo = geography(spark, sf001)
+    terms = analysis.regression_terms(geo)
+    rng = np.random.default_rng(3)
+    rows = [(2.0, *(rng.normal(size=3).tolist()), *(float(k % len(terms) == t) for t in range(3, len(terms)))) for k in range(40)]
+    got = analysis.ols(spark.createDataFrame(rows, ["sanctions_per_100k", *terms]), geo).collect()
+    assert [r.term for r in got] == ["intercept", *terms]
+    assert [r.coefficient for r in got] == [2.0] + [0.0] * len(terms) and {r.r_squared for r in got} == {None}
