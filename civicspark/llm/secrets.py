@@ -82,12 +82,14 @@ def _pair_counts(text: Column) -> Column:
 def log_ratios(secret: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """Log-likelihood ratio of each character pair: random strings against ordinary words."""
 
-    def following(counts: np.ndarray, prior: float) -> np.ndarray:
-        counts = counts.reshape(N, N) + prior
-        return counts / counts.sum(1, keepdims=True)
-
-    random = (1 - UNIFORM_SHARE) * following(secret, 1.0) + UNIFORM_SHARE / N
-    return np.log(random / following(ordinary, 0.05)).ravel()
+    def following(counts: np.ndarray) -> np.ndarray:
+        """Share of each next character; for rare characters it nears that in the whole sample."""
+        counts = counts.reshape(N, N)
+        overall = (counts.sum(0) + 0.5) / (counts.sum() + 0.5 * N)
+        return (counts + overall) / (counts.sum(1, keepdims=True) + 1)
+
+    random = (1 - UNIFORM_SHARE) * following(secret) + UNIFORM_SHARE / N
+    return np.log(random / following(ordinary)).ravel()
 
 
 def fit(docs: DataFrame, text_col: str = "text") -> np.ndarray:
