@@ -32,7 +32,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded words that a Python worker remembers; when full, it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 
 def _byte_characters() -> list[str]:

@@ -33,7 +33,7 @@ KEY_RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Mean log-likelihood ratio per character pair from which a run counts as random, and the weight of the
 # uniform distribution in the model of random strings, which need not look like those seen.
 RATIO = 0.7
-UNIFORM_SHARE = 0.2
+UNIFORM_SHARE = 0.5
 
 # The models see letters without case, and digits; other characters separate the parts of identifiers.
 MODEL_CHARACTERS = b"abcdefghijklmnopqrstuvwxyz0123456789"
