@@ -31,9 +31,6 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 # How the byte-level scheme cuts a text into words before encoding each of them.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Encoded words that a Python worker remembers; when full, it starts anew.
-REMEMBERED_WORDS = 250_000
-
 
 def _byte_characters() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary file."""
@@ -45,6 +42,9 @@ def _byte_characters() -> list[str]:
 class BytePairCodec:
     """Encodes and decodes texts with the vocabulary in ``path``."""
 
+    # Encoded pieces of text that a Python worker keeps; when full, it starts anew.
+    remembered = 1_000_000
+
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
@@ -138,7 +138,7 @@ class BytePairCodec:
         # A space before a character other than white space always begins a word, so texts are cut
         # there and each distinct piece is encoded once.
         first, *pieces = text.split(" ")
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > self.remembered:
             self.known.clear()
             self.known_words.clear()
             self.borders.clear()

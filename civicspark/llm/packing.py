@@ -38,6 +38,8 @@ FIT_ROUNDS = 400
 class _MergingCodec(BytePairCodec):
     """The same ids, with new words encoded by a compiled merge loop: packing needs them only once."""
 
+    remembered = 250_000
+
     def __init__(self, path: str):
         super().__init__(path)
         ranks = {t: i for i, t in enumerate(self.token_bytes) if t and t not in self.special}

@@ -22,8 +22,8 @@ from civicspark.operators.relational import materialize
 from civicspark.sources.raw import read_raw
 
 # Texts that the model is fitted to, at most: confirmed toxic ones, and others.
-TOXIC_ROWS = 5_000
-OTHER_ROWS = 15_000
+TOXIC_ROWS = 2_000
+OTHER_ROWS = 6_000
 PREFIX_BYTES = (4, 5)
 DEFAULT_PRIOR = 0.1
 STEPS = 300
