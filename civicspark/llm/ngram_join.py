@@ -44,8 +44,8 @@ def _list_array(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate([*parts, np.zeros(0, np.int64)]))
 
 
-def _shingle_column(text: Column, share: str, percent: int) -> Column:
-    """struct(n, digest, hashes) of a text's shingle set; ``share`` says which hashes: none, first, all.
+def _shingle_column(text: Column, percent: int, whole: bool = False) -> Column:
+    """struct(n, digest, hashes) of a text's shingle set, with its first hashes or the ``whole`` set.
 
     The first hashes are so many that a partner shares at least ``1 + n / 20`` of them.
     """
@@ -56,7 +56,7 @@ def _shingle_column(text: Column, share: str, percent: int) -> Column:
         for found, offsets in shingle_sets(texts):
             for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 n = end - start
-                keep = {"none": 0, "first": min(n, n - _least_common(n, percent) + 1 + n // 20), "all": n}[share]
+                keep = n if whole else min(n, n - _least_common(n, percent) + 1 + n // 20)
                 sizes.append(n)
                 digests.append(hashlib.blake2b(found[start:end].tobytes(), digest_size=16).digest())
                 parts.append(found[start : start + keep])
@@ -154,19 +154,15 @@ def near_duplicate_components(
     smallest of their texts count. A row without an id belongs to no component. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    known = docs.where("id is not null")
-    classes = materialize(
-        known.select("id", _shingle_column(F.col("text"), "first", percent).alias("s"))
-        .where("s.n > 0")
-        .groupBy("s.digest")
-        .agg(F.min("id").alias("id"), F.first("s.n").alias("n"), F.first("s.hashes").alias("hashes"))
-    )
-    likely = materialize(_with_likely_partner(classes, percent))
+    own = materialize(docs.select("id", _shingle_column(F.col("text"), percent).alias("s")).select("id", "s.n", "s.digest", "s.hashes"))
+    known = own.where("id is not null and n > 0")
+    classes = materialize(known.groupBy("digest").agg(F.min("id").alias("id"), F.first("n").alias("n")))
+    likely = materialize(_with_likely_partner(known.join(classes.select("id", "digest"), ["id", "digest"], "left_semi"), percent))
     sets = materialize(
-        known.join(likely, "id", "left_semi")
+        docs.join(likely, "id", "left_semi")
         .groupBy("id")
         .agg(F.min("text").alias("text"))
-        .select("id", _shingle_column(F.col("text"), "all", percent).alias("s"))
+        .select("id", _shingle_column(F.col("text"), percent, whole=True).alias("s"))
         .select("id", "s.n", "s.hashes")
     )
     parts = materialize(_rare_first_prefixes(sets, percent).withColumn("part", F.col("id")))
@@ -181,8 +177,7 @@ def near_duplicate_components(
     parts = _merged(parts, _linked(_remaining_pairs(listed(), percent), sets, percent))
 
     found = classes.join(parts.select("id", "part"), "id").where("part <> id").select("digest", "part")
-    own = docs.select("id", _shingle_column(F.col("text"), "none", percent).alias("s")).select("id", "s.n", "s.digest")
-    whole = own.join(classes.select("digest", F.col("id").alias("first")), "digest", "left").join(found, "digest", "left")
+    whole = own.drop("hashes").join(classes.select("digest", F.col("id").alias("first")), "digest", "left").join(found, "digest", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("part", "first", "id"))
     return whole.select(F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"), component.alias("component_id"))
 
