@@ -124,6 +124,8 @@ class BytePairCodec:
 
     def _encode_piece(self, piece: str) -> bytes:
         """Ids of a run of text that begins where a word does, as little-endian 32-bit integers."""
+        if piece in self.known_words:
+            return self.known_words[piece]
         out = []
         for word in self.words.findall(piece):
             ids = self.known_words.get(word)
@@ -189,11 +191,12 @@ def encode_column(text: Column, vocabulary: str) -> Column:
 
 
 def decode_column(ids: Column, vocabulary: str) -> Column:
-    """Text of a column of token ids; null gives the empty text."""
+    """Text of a column of token ids; null gives the empty text, and null ids give nothing."""
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([codec(vocabulary).decode(x.as_py() or []) for x in lists], pa.string())
+        ids = (x.values.drop_null().to_numpy().tolist() if x.is_valid else [] for x in lists)
+        return pa.array([codec(vocabulary).decode(x) for x in ids], pa.string())
 
     return decode(ids)
 
