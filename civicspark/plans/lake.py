@@ -222,7 +222,7 @@ def run_build(spark: SparkSession, root: str, lake: Lake, family: str | None = N
                 results.append(build_gold(lake, name, raw.geo))
         except AnalysisException as e:
             layer = "silver" if name in SILVER_TABLES else "gold"
-            results.append(record_failure(lake, name, layer, str(e)[:500]))
+            results.append(record_failure(lake, name, layer, str(e)))
     return results
 
 
