@@ -17,7 +17,6 @@ import os
 from array import array
 from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -39,6 +38,44 @@ def _byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+class _Neighbours(dict):
+    """By the last token of a prefix (-1: none), whether ``token`` stays apart from it when it follows."""
+
+    __slots__ = ("codec", "token")
+
+    def __init__(self, codec: BytePairCodec, token: int):
+        self.codec, self.token = codec, token
+
+    def __missing__(self, left: int) -> bool:
+        self[left] = fits = left < 0 or self.codec._apart(left, self.token, 1 << 62)
+        return fits
+
+
+class _Suffixes(dict):
+    """State of the suffix automaton, and the state that each next byte leads to, made when first needed.
+
+    ``read`` is the longest end of the bytes read so far that begins a token; ``found`` are the tokens
+    that these bytes end with, longest first.
+    """
+
+    __slots__ = ("read", "tokens", "states", "found")
+
+    def __init__(self, read: bytes, tokens: dict[bytes, tuple[int, _Neighbours]], states: dict[bytes, _Suffixes | None]):
+        self.read, self.tokens, self.states = read, tokens, states
+        self.found = [tokens[read[k:]] for k in range(len(read)) if read[k:] in tokens]
+        states[read] = self
+
+    def __missing__(self, byte: int) -> _Suffixes:
+        read = self.read + bytes([byte])
+        while read not in self.states:
+            read = read[1:]
+        state = self.states[read]
+        if state is None:
+            state = _Suffixes(read, self.tokens, self.states)
+        self[byte] = state
+        return state
+
+
 class BytePairCodec:
     """Encodes and decodes texts with the vocabulary in ``path``."""
 
@@ -48,9 +85,7 @@ class BytePairCodec:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        characters = _byte_characters()
-        to_byte = {c: b for b, c in enumerate(characters)}
-        self.characters = dict(enumerate(characters))
+        to_byte = {c: b for b, c in enumerate(_byte_characters())}
         vocabulary = spec["model"]["vocab"]
         self.rank = dict.fromkeys(vocabulary.values(), -1)
         self.halves: dict[int, tuple[int, int]] = {}
@@ -61,11 +96,6 @@ class BytePairCodec:
             self.merged[halves] = rank
             if whole not in self.halves:
                 self.halves[whole], self.rank[whole] = halves, rank
-        self.suffixes = ahocorasick.Automaton()
-        for token, i in vocabulary.items():
-            if i not in self.halves or self._apart(*self.halves[i], 2 * self.rank[i]):
-                self.suffixes.add_word(token, (i, len(token)))
-        self.suffixes.make_automaton()
         special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.special = {t.encode(): np.array([i], "<u4").tobytes() for t, i in special.items()}
         self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
@@ -74,10 +104,12 @@ class BytePairCodec:
             self.token_bytes[i] = bytes(to_byte[c] for c in token) if all(c in to_byte for c in token) else token.encode()
         for token, i in special.items():
             self.token_bytes[i] = token.encode()
+        whole = [i for i in vocabulary.values() if i not in self.halves or self._apart(*self.halves[i], 2 * self.rank[i])]
+        tokens = {self.token_bytes[i]: (len(self.token_bytes[i]), _Neighbours(self, i)) for i in whole}
+        self.suffixes = _Suffixes(b"", tokens, {t[:k]: None for t in tokens for k in range(len(t) + 1)})
         self.words = regex.compile(WORD_PATTERN)
         self.space_first = regex.compile(r"\s|$")
         self.cuts = regex.compile(r" (?=\S)")
-        self.borders: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
         self.known_words: dict[str, bytes] = {}
 
@@ -100,22 +132,16 @@ class BytePairCodec:
             else:
                 until, left = 2 * before, self.halves[left][1]
 
-    def _word_ids(self, word: str) -> list[int]:
-        """Ids of one word, given as byte characters."""
-        last, start_of = [-1] * (len(word) + 1), [0] * (len(word) + 1)
-        borders, done = self.borders, -1
-        for end, (token, length) in self.suffixes.iter(word):
-            if end == done:
-                continue
-            start = end + 1 - length
-            if start:
-                border = last[start] << 32 | token
-                fits = borders.get(border)
-                if fits is None:
-                    fits = borders[border] = self._apart(last[start], token, 1 << 62)
-                if not fits:
-                    continue
-            last[end + 1], start_of[end + 1], done = token, start, end
+    def _word_ids(self, word: bytes) -> list[int]:
+        """Ids of one word."""
+        last, start_of, suffixes = [-1], [0], self.suffixes
+        for end, byte in enumerate(word, 1):
+            suffixes = suffixes[byte]
+            for length, neighbours in suffixes.found:
+                if neighbours[last[end - length]]:
+                    last.append(neighbours.token)
+                    start_of.append(end - length)
+                    break
         ids, at = [], len(word)
         while at:
             ids.append(last[at])
@@ -127,10 +153,10 @@ class BytePairCodec:
         if piece in self.known_words:
             return self.known_words[piece]
         out = []
-        for word in self.words.findall(piece):
+        for word in [piece] if piece[:1] == " " and piece[1:].isalpha() else self.words.findall(piece):
             ids = self.known_words.get(word)
             if ids is None:
-                ids = array("I", self._word_ids(word.encode("utf-8").decode("latin-1").translate(self.characters))).tobytes()
+                ids = array("I", self._word_ids(word.encode())).tobytes()
                 if len(word) < 100:
                     self.known_words[word] = ids
             out.append(ids)
@@ -143,7 +169,8 @@ class BytePairCodec:
         if len(self.known) > self.remembered:
             self.known.clear()
             self.known_words.clear()
-            self.borders.clear()
+            for _, neighbours in self.suffixes.tokens.values():
+                neighbours.clear()
         known = self.known
         ids = list(map(known.get, pieces))
         if None in ids:
