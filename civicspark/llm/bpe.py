@@ -87,15 +87,6 @@ class BytePairCodec:
             spec = json.load(f)
         to_byte = {c: b for b, c in enumerate(_byte_characters())}
         vocabulary = spec["model"]["vocab"]
-        self.rank = dict.fromkeys(vocabulary.values(), -1)
-        self.halves: dict[int, tuple[int, int]] = {}
-        self.merged: dict[tuple[int, int], int] = {}
-        for rank, pair in enumerate(spec["model"]["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            halves, whole = (vocabulary[left], vocabulary[right]), vocabulary[left + right]
-            self.merged[halves] = rank
-            if whole not in self.halves:
-                self.halves[whole], self.rank[whole] = halves, rank
         special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.special = {t.encode(): np.array([i], "<u4").tobytes() for t, i in special.items()}
         self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
@@ -104,14 +95,28 @@ class BytePairCodec:
             self.token_bytes[i] = bytes(to_byte[c] for c in token) if all(c in to_byte for c in token) else token.encode()
         for token, i in special.items():
             self.token_bytes[i] = token.encode()
-        whole = [i for i in vocabulary.values() if i not in self.halves or self._apart(*self.halves[i], 2 * self.rank[i])]
-        tokens = {self.token_bytes[i]: (len(self.token_bytes[i]), _Neighbours(self, i)) for i in whole}
-        self.suffixes = _Suffixes(b"", tokens, {t[:k]: None for t in tokens for k in range(len(t) + 1)})
         self.words = regex.compile(WORD_PATTERN)
         self.space_first = regex.compile(r"\s|$")
         self.cuts = regex.compile(r" (?=\S)")
         self.known: dict[str, bytes] = {}
         self.known_words: dict[str, bytes] = {}
+        self._read_merges(spec["model"])
+
+    def _read_merges(self, model: dict) -> None:
+        """Prepare the encoding of single words."""
+        vocabulary = model["vocab"]
+        self.rank = dict.fromkeys(vocabulary.values(), -1)
+        self.halves: dict[int, tuple[int, int]] = {}
+        self.merged: dict[tuple[int, int], int] = {}
+        for rank, pair in enumerate(model["merges"]):
+            left, right = pair.split(" ") if isinstance(pair, str) else pair
+            halves, whole = (vocabulary[left], vocabulary[right]), vocabulary[left + right]
+            self.merged[halves] = rank
+            if whole not in self.halves:
+                self.halves[whole], self.rank[whole] = halves, rank
+        whole = [i for i in vocabulary.values() if i not in self.halves or self._apart(*self.halves[i], 2 * self.rank[i])]
+        tokens = {self.token_bytes[i]: (len(self.token_bytes[i]), _Neighbours(self, i)) for i in whole}
+        self.suffixes = _Suffixes(b"", tokens, {t[:k]: None for t in tokens for k in range(len(t) + 1)})
 
     def _apart(self, left: int, right: int, until: int) -> bool:
         """Whether no merge joins ``left`` and ``right`` before time ``until``.
@@ -162,15 +167,18 @@ class BytePairCodec:
             out.append(ids)
         return b"".join(out)
 
+    def _forget(self) -> None:
+        self.known.clear()
+        self.known_words.clear()
+        for _, neighbours in self.suffixes.tokens.values():
+            neighbours.clear()
+
     def _encode_plain(self, text: str) -> bytes:
         # A space before a character other than white space always begins a word, so texts are cut
         # there and each distinct piece is encoded once.
         first, *pieces = text.split(" ")
         if len(self.known) > self.remembered:
-            self.known.clear()
-            self.known_words.clear()
-            for _, neighbours in self.suffixes.tokens.values():
-                neighbours.clear()
+            self._forget()
         known = self.known
         ids = list(map(known.get, pieces))
         if None in ids:
@@ -210,7 +218,7 @@ def encode_column(text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        parts = [codec(vocabulary).encode(t or "") for t in texts.to_pylist()]
+        parts = [codec(vocabulary).encode(t or "") for t in map(pa.Scalar.as_py, texts)]
         offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*parts, np.zeros(0, "<u4")]).astype(np.int32)))
 

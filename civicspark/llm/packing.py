@@ -40,11 +40,13 @@ class _MergingCodec(BytePairCodec):
 
     remembered = 250_000
 
-    def __init__(self, path: str):
-        super().__init__(path)
+    def _read_merges(self, model: dict) -> None:
         ranks = {t: i for i, t in enumerate(self.token_bytes) if t and t not in self.special}
         self.merger = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
+    def _forget(self) -> None:
+        self.known.clear()
+
     def _encode_piece(self, piece: str) -> bytes:
         return array("I", self.merger.encode_ordinary(piece)).tobytes()
 
