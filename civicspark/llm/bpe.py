@@ -218,7 +218,7 @@ def encode_column(text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        parts = [codec(vocabulary).encode(t or "") for t in map(pa.Scalar.as_py, texts)]
+        parts = [codec(vocabulary).encode(t.as_py() or "") for t in texts]
         offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*parts, np.zeros(0, "<u4")]).astype(np.int32)))
 

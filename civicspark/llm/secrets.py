@@ -69,8 +69,8 @@ def _pair_counts(text: Column) -> Column:
         secret, every = np.zeros(N * N, np.int64), np.zeros(N * N, np.int64)
         for data, _ in byte_blocks(texts):
             every += np.bincount(_pairs(data), minlength=N * N)
-        for text in map(pa.Scalar.as_py, texts):
-            for _, _, end, start in known_secrets(text or ""):
+        for text in (t.as_py() or "" for t in texts):
+            for _, _, end, start in known_secrets(text):
                 value = text[start:end].encode("utf-8")
                 secret += np.bincount(_pairs(np.frombuffer(value, np.uint8)), minlength=N * N)
         rows = [{"pair": int(k), "secret": int(secret[k]), "all": int(every[k])} for k in np.flatnonzero(every)]
@@ -122,7 +122,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", ratios: np.ndarray | N
 
     @F.arrow_udf("array<struct<start: bigint, kind: int, end: bigint>>")
     def spans(texts: pa.Array) -> pa.Array:
-        rows = [[dict(zip(("start", "kind", "end"), s)) for s in secret_spans(t or "", ratios)] for t in map(pa.Scalar.as_py, texts)]
+        rows = [[dict(zip(("start", "kind", "end"), s)) for s in secret_spans(t.as_py() or "", ratios)] for t in texts]
         return pa.array(rows, pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])))
 
     return docs.withColumn("secrets", spans(text_col))
@@ -134,7 +134,7 @@ def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     @F.arrow_udf("string")
     def column(texts: pa.Array, found: pa.Array) -> pa.Array:
         out = []
-        for text, own in zip(map(pa.Scalar.as_py, texts), map(pa.Scalar.as_py, found)):
+        for text, own in ((t.as_py(), s.as_py()) for t, s in zip(texts, found)):
             parts, at = [], 0
             for s in own or []:
                 if s["start"] >= at:
