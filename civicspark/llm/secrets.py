@@ -102,13 +102,19 @@ def fit(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 
 def secret_spans(text: str, ratios: np.ndarray) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of every secret, in order. Random runs that touch a known secret are part of it."""
-    spans = [s[:3] for s in known_secrets(text)]
-    taken = list(spans)
-    for m in KEY_RUN.finditer(text):
-        pairs = _pairs(np.frombuffer(m.group().encode("ascii"), np.uint8))
-        if len(pairs) >= LEAST_PAIRS and ratios[pairs].mean() > RATIO and not any(a < m.end() and m.start() < b for a, _, b in taken):
-            spans.append((m.start(), 3, m.end()))
+    """(start, kind, end) of every secret, in order.
+
+    Random runs are sought between the known secrets, so one that is joined to a known secret by a key
+    character is found too; it then includes that character.
+    """
+    known = sorted(s[:3] for s in known_secrets(text))
+    spans, at = list(known), 0
+    for start, _, end in [*known, (len(text), 0, len(text))]:
+        for m in KEY_RUN.finditer(text, at, max(at, start)):
+            pairs = _pairs(np.frombuffer(m.group().encode("ascii"), np.uint8))
+            if len(pairs) >= LEAST_PAIRS and ratios[pairs].mean() > RATIO:
+                spans.append((m.start(), 3, m.end()))
+        at = max(at, end)
     return sorted(spans)
 
 
