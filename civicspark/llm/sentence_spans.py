@@ -1,19 +1,26 @@
 """Removing passages that repeat across documents, by sliding spans of sentences.
 
 Every run of consecutive sentences that just reaches a minimum number of words is hashed, and equal
-runs are found with one join over all documents. The first occurrence of a run stays; sentences that
-lie in any later occurrence are removed. A repeated passage is covered by its runs whatever surrounds
-it, while single stock phrases are too short to count. Commas, semicolons and colons end a sentence
-here too: a passage is often pasted into the middle of a sentence, and only its outermost parts then
-mix with other text.
+runs are found with one join over all documents. Commas, semicolons and colons end a sentence here too.
+Single stock phrases are too short to count. Passages with few marks are found by runs of words: of any
+``CHOICE`` neighbouring ones the run with the smallest hash is taken, so two copies of a passage of
+``SPAN_WORDS + CHOICE - 1`` words always share one.
+
+The first occurrence of a run stays. Every later one is extended word by word in both directions as long
+as it equals the text around the first, and removed. A passage pasted into the middle of a sentence thus
+goes whole, up to the words that differ.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from civicspark.llm.textblocks import byte_blocks, lower_ascii, mix, word_hashes, words
 from civicspark.operators.relational import materialize
@@ -22,6 +29,10 @@ from civicspark.sources.raw import read_raw
 SPAN_WORDS = 20
 SENTENCE_MARKS = b".!?,;:"
 SPAN_SENTENCES = 2
+CHOICE = 30
+# Words compared on each side of a run: more than can lie between the border of a passage and its next run.
+REACH = SPAN_WORDS + CHOICE
+WORD = re.compile(rb"[^\x20\t-\r]+")
 
 
 def sentences(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -38,10 +49,28 @@ def sentences(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: n
     return np.flatnonzero(new)
 
 
+def chosen_runs(values: np.ndarray, text: np.ndarray, firsts: np.ndarray, least_words: int) -> np.ndarray:
+    """First word of the run with the smallest hash among any ``CHOICE`` neighbouring runs of one text.
+
+    ``values`` are the hashes of the runs of ``least_words`` words from each word, and ``firsts`` the first
+    word of each word's text. Where a text repeats itself at once, one run for each ``least_words`` words is enough.
+    """
+    n = len(text) - least_words - CHOICE + 2
+    if n <= 0:
+        return np.zeros(0, int)
+    whole = np.flatnonzero(text[:n] == text[-n:])
+    windows = np.lib.stride_tricks.sliding_window_view(values, CHOICE)
+    at = np.unique(whole + windows[whole].argmin(1))
+    new = np.ones(len(at), bool)
+    part = (at - firsts[at]) // least_words
+    new[1:] = (values[at[1:]] != values[at[:-1]]) | (text[at[1:]] != text[at[:-1]]) | (part[1:] != part[:-1])
+    return at[new]
+
+
 def sentence_runs(texts: pa.Array, least_words: int = SPAN_WORDS, least_sentences: int = SPAN_SENTENCES) -> list[list[tuple]]:
     """For each text, (hash, first byte, end byte) of the shortest long enough run from each sentence.
 
-    A sentence that alone has twice the words is a run too.
+    A sentence that alone has twice the words is a run too, and so are the chosen runs of words.
     """
     found = []
     for data, offsets in byte_blocks(texts):
@@ -66,9 +95,17 @@ def sentence_runs(texts: pa.Array, least_words: int = SPAN_WORDS, least_sentence
             # Moving every run to the same power makes equal runs equal wherever they lie.
             inverse = np.full(len(hashes) + 1, pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64)
             inverse[0] = 1
-            values = mix((sums[b] - sums[a]) * np.multiply.accumulate(inverse)[a] + (b - a).astype(np.uint64)).view(np.int64)
-            base = offsets[owner[fits]]
-            for who, *run in zip(owner[fits].tolist(), values.tolist(), (starts[a] - base).tolist(), (ends[b - 1] - base).tolist()):
+            inverse = np.multiply.accumulate(inverse)
+
+            def run_hashes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+                return mix((sums[b] - sums[a]) * inverse[a] + (b - a).astype(np.uint64)).view(np.int64)
+
+            every = np.arange(max(0, len(starts) - least_words + 1))
+            chosen = chosen_runs(run_hashes(every, every + least_words), text, np.searchsorted(text, text), least_words)
+            a, b = np.unique(np.stack((np.append(a, chosen), np.append(b, chosen + least_words))), axis=1)
+            values = run_hashes(a, b)
+            base = offsets[text[a]]
+            for who, *run in zip(text[a].tolist(), values.tolist(), (starts[a] - base).tolist(), (ends[b - 1] - base).tolist()):
                 rows[who].append(tuple(run))
         found += rows
     return found
@@ -83,28 +120,76 @@ def _runs(text: Column, least_words: int) -> Column:
     return column(text)
 
 
+def _surroundings(text: Column, spans: Column) -> Column:
+    """For each byte span (start, end) of a text, the ``REACH`` words before and after it."""
+    around = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("before", pa.string()), ("after", pa.string())])
+
+    @F.arrow_udf("array<struct<start: int, end: int, before: string, after: string>>")
+    def column(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+        rows = []
+        for text, spans in zip((t.as_py() for t in texts), wanted.to_pylist()):
+            data = text.encode("utf-8")
+            borders = [m.span() for m in WORD.finditer(data)]
+            starts, row = [a for a, _ in borders], []
+            for s in spans:
+                left, right = bisect_left(starts, s["start"]), bisect_left(starts, s["end"])
+                before = data[starts[max(0, left - REACH)] : s["start"]]
+                after = data[s["end"] : borders[min(len(borders), right + REACH) - 1][1]]
+                row.append(s | {"before": before.decode("utf-8"), "after": after.decode("utf-8")})
+            rows.append(row)
+        return pa.array(rows, pa.list_(around))
+
+    return column(text, spans)
+
+
+def extended(data: bytes, spans: list[dict]) -> list[tuple[int, int]]:
+    """Byte ranges of ``spans``, each extended over the words that equal those around its first occurrence.
+
+    ``least`` is where the first occurrence ends, if it lies in the same text: that one stays whole.
+    Ranges that overlap or touch are joined.
+    """
+    lower = data.lower()
+    borders = [m.span() for m in WORD.finditer(lower)]
+    starts, found = [a for a, _ in borders], []
+    for s in spans:
+        left, right = bisect_left(starts, s["start"]), bisect_left(starts, s["end"])
+        for word in reversed((s["before"] or "").encode("utf-8").lower().split()):
+            if not left or lower[slice(*borders[left - 1])] != word:
+                break
+            left -= 1
+        for word in (s["after"] or "").encode("utf-8").lower().split():
+            if right == len(borders) or lower[slice(*borders[right])] != word:
+                break
+            right += 1
+        left = max(left, bisect_left(starts, s["least"]))
+        if left < right:
+            found.append((left, right))
+    joined: list[list[int]] = []
+    for left, right in sorted(found):
+        if joined and left <= joined[-1][1]:
+            joined[-1][1] = max(right, joined[-1][1])
+        else:
+            joined.append([left, right])
+    return [(starts[left], borders[right - 1][1]) for left, right in joined]
+
+
 def _without(text: Column, spans: Column) -> Column:
-    """struct(text, removed words): the text without byte spans (start, end)."""
-
-    @F.arrow_udf("struct<text: string, words: bigint>")
-    def column(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        kept, counts = [], []
-        for text, spans in zip(texts.to_pylist(), removed.to_pylist()):
-            if not spans:
-                kept.append(text)
-                counts.append(0)
-                continue
-            data, parts, at, gone = text.encode("utf-8"), [], 0, 0
-            for s in sorted(spans, key=lambda s: (s["start"], s["end"])):
-                if s["start"] > at:
-                    parts.append(data[at : s["start"]])
-                if s["end"] > at:
-                    gone += len(data[max(at, s["start"]) : s["end"]].split())
-                    at = s["end"]
-            parts.append(data[at:])
-            kept.append(b"".join(parts).decode("utf-8"))
-            counts.append(gone)
-        return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(counts, pa.int64())], ["text", "words"])
+    """struct(text, removed words, removed spans): the text without the extended spans."""
+    span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+
+    @F.arrow_udf("struct<text: string, words: bigint, spans: array<struct<start: int, end: int>>>")
+    def column(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        kept, counts, removed = [], [], []
+        for text, spans in zip((t.as_py() for t in texts), (s.as_py() for s in repeated)):
+            data = text.encode("utf-8") if spans else b""
+            ranges, parts, at = extended(data, spans) if spans else [], [], 0
+            for start, end in ranges:
+                parts.append(data[at:start])
+                at = end
+            kept.append(b"".join([*parts, data[at:]]).decode("utf-8") if spans else text)
+            counts.append(sum(len(data[a:b].split()) for a, b in ranges))
+            removed.append([{"start": a, "end": b} for a, b in ranges])
+        return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.list_(span))], ["text", "words", "spans"])
 
     return column(text, spans)
 
@@ -113,19 +198,29 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """(id, text, removed_words, removed_spans) for every row of ``docs``.
 
     ``removed_spans`` are byte ranges of the original text. The first occurrence is the one in the row
-    with the smallest id, and there the earliest. White space around removed sentences stays. Null and
+    with the smallest id, and there the earliest. White space around removed passages stays. Null and
     empty texts stay as they are. Rows without an id, or that repeat one with another text, keep their
     text whole and only the smallest such text is compared. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     row = F.xxhash64("text")
     runs = materialize(docs.where("id is not null").select("id", row.alias("row"), F.explode(_runs(F.col("text"), least_words)).alias("r")).select("id", "row", "r.*"))
-    place = F.struct("id", "row", "start")
-    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
-    later = runs.join(first, "run").where(place != F.col("first")).groupBy("id", "row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    joined = docs.withColumn("row", row).join(later, ["id", "row"], "left").withColumn("kept", _without(F.col("text"), F.col("spans")))
-    spans = F.coalesce(F.sort_array("spans"), F.expr("array()").cast("array<struct<start: int, end: int>>"))
-    return joined.select(F.col("id").alias(id_col), F.col("kept.text").alias(text_col), F.col("kept.words").alias("removed_words"), spans.alias("removed_spans"))
+    place = F.struct("id", "row", "start", "end")
+    first = materialize(runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times"))
+    later = runs.join(first, "run").where(place != F.col("first")).select("id", "row", "start", "end", "first")
+    # Only the outermost of the runs that together repeat one passage need to be extended.
+    passage = Window.partitionBy("id", "row", "first.id", "first.row", F.expr("start - first.start")).orderBy("start", "end")
+    covered = F.max("end").over(passage.rowsBetween(Window.unboundedPreceding, -1))
+    later = later.withColumn("opens", F.coalesce(covered < F.col("start"), F.lit(True)))
+    later = materialize(later.withColumn("closes", F.coalesce(F.lead("start").over(passage) > F.col("end"), F.lit(True))))
+    wanted = later.where("opens or closes").select("first.*").groupBy("id", "row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    around = docs.withColumn("row", row).join(wanted, ["id", "row"]).select("id", "row", F.explode(_surroundings(F.col("text"), F.col("spans"))).alias("s"))
+    around = around.select(F.struct("id", "row", "s.start", "s.end").alias("first"), "s.before", "s.after").dropDuplicates(["first"])
+    same = (F.col("first.id") == F.col("id")) & (F.col("first.row") == F.col("row"))
+    span = F.struct("start", "end", F.when(same, F.col("first.end")).otherwise(0).alias("least"), F.expr("if(opens, before, null)").alias("before"), F.expr("if(closes, after, null)").alias("after"))
+    later = later.join(around, "first", "left").groupBy("id", "row").agg(F.collect_set(span).alias("repeated"))
+    joined = docs.withColumn("row", row).join(later, ["id", "row"], "left").withColumn("kept", _without(F.col("text"), F.col("repeated")))
+    return joined.select(F.col("id").alias(id_col), F.col("kept.text").alias(text_col), F.col("kept.words").alias("removed_words"), F.col("kept.spans").alias("removed_spans"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

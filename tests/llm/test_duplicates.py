@@ -93,6 +93,17 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert got[2].removed_words >= 45 and own[1][:400] in got[2].text
 
 
+def test_passages_inside_sentences_go_whole(spark):
+    rng = random.Random(6)
+    prose = lambda n, every: " ".join("".join(rng.choice("klmnop") for _ in range(6)) + ("," if k % every == every - 1 else "") for k in range(n))
+    for every in (17, 1000):
+        passage, own = prose(60, every), [prose(33, 1000) for _ in range(5)]
+        rows = [(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]} {passage.upper()} {own[3]}"), (3, f"{own[4]} {passage}"), (4, "long " * 300)]
+        got = {r.doc_id: r for r in remove_repeated_spans(frame(spark, rows)).collect()}
+        assert [got[i].text for i in (1, 2, 3)] == [rows[0][1], f"{own[2]}  {own[3]}", f"{own[4]} "]
+        assert [got[i].removed_words for i in (1, 2, 3, 4)] == [0, 60, 60, 280]
+
+
 def test_collision_rate_is_generalised_jaccard(spark):
     rng = random.Random(2)
     rows = []
