@@ -28,6 +28,29 @@ ENTITIES = {
     "ip": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"),
     "phone": re.compile(r"(?<![\w.])(?:\+\d{1,3}[ -]?)?\(\d{2,4}\)[ -]?\d{3,4}[ -]?\d{3,4}(?!\w)|(?<![\w.])\+\d{1,3}(?:[ -]?\d{2,4}){2,4}(?!\w)"),
 }
+# Phone numbers as written within a country, with the separators that tell them from other numbers.
+NATIONAL_PHONE = re.compile(
+    r"(?<![\w.+-])(?<!\d )(?:"
+    r"(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"  # 555-123-4567
+    r"|0\d(?:[ .-]?\d{2}){4}"  # 01 23 45 67 89
+    r"|(?=0(?:[ /-]?\d){7,13}(?!\w))0\d{1,4}[ /-]?\d{3,8}(?:[ -]\d{2,5}){0,3}"  # 030 1234567
+    r"|(?:\(\d{2}\)|\d{2}) ?9?\d{4}-\d{4}"  # 11 91234-5678
+    r"|(?:8[ -]?)?(?:\(\d{3}\)|\d{3})[ -]?\d{3}[ -]\d{2}[ -]\d{2}"  # 8 (495) 123-45-67
+    r"|[6-9]\d{2}(?:[ -]\d{3}[ -]\d{3}|(?:[ -]\d{2}){3})"  # 612 345 678
+    r")(?!\w|[ -]\d)"
+)
+LONG_CARD = re.compile(r"(?<![\w.+-])(?:\d{13,19}|\d{4}([ -])\d{6}\1\d{4,5}|\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3})(?!\w)")
+IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
+IDENTITY = re.compile(
+    r"(?<![\w.+-])(?:"
+    r"\d{3}-\d{2}-\d{4}"  # United States
+    r"|\d{3}\.\d{3}\.\d{3}-\d{2}"  # Brazil
+    r"|\d{3}-\d{3}-\d{3} \d{2}"  # Russia
+    r"|(?:\d{8}|[XYZ]\d{7})-?[A-HJ-NP-TV-Z]"  # Spain
+    r"|[12] ?\d{2} ?(?:0[1-9]|1[0-2]) ?\d[\dAB] ?\d{3} ?\d{3} ?\d{2}"  # France
+    r"|[A-CEGHJ-PR-TW-Z][A-CEGHJ-NPR-TW-Z] ?\d{2} ?\d{2} ?\d{2} ?[A-D]"  # United Kingdom
+    r")(?!\w)"
+)
 TITLES = {
     "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"),
     "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"),
@@ -79,6 +102,8 @@ def _parts_of(kind: str, value: str) -> tuple[str, str, str]:
     if kind == "email":
         end = value.rindex(".")
         return "", value[:end], value[end:]
+    if kind == "account":
+        return value[:2], value[2:], ""
     if kind == "phone" and value.startswith("+"):
         start = re.match(r"\+\d{1,3}", value).end() if not value[1:].isdigit() else 2
         return value[:start], value[start:], ""
@@ -105,9 +130,33 @@ def _new_name(title: str, name: str, key: bytes, turn: int) -> str:
     return f"{first[place // len(last) % len(first)]} {family}" if " " in name else family
 
 
+def card_checksum(value: str) -> bool:
+    digits = [int(c) for c in reversed(value) if c.isdigit()]
+    return sum(digits[::2] + [d * 2 - 9 * (d > 4) for d in digits[1::2]]) % 10 == 0
+
+
+def _account_end(value: str) -> int:
+    """Length of the longest beginning of ``value``, cut at spaces, with a valid account checksum; else 0."""
+    while value:
+        plain = value.replace(" ", "")
+        if len(plain) >= 15 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+            return len(value)
+        value = value.rpartition(" ")[0]
+    return 0
+
+
+def identifiers(text: str) -> list[tuple[int, int, str, str]]:
+    """(start, end, kind, no title) of everything but names, possibly overlapping."""
+    spans = [(m.start(), m.end(), kind) for kind, pattern in ENTITIES.items() for m in pattern.finditer(text)]
+    spans += [(m.start(), m.start() + _account_end(m.group()), "account") for m in IBAN.finditer(text)]
+    spans += [(*m.span(), "card") for m in LONG_CARD.finditer(text) if card_checksum(m.group())]
+    spans += [(*m.span(), kind) for kind, pattern in (("identity", IDENTITY), ("phone", NATIONAL_PHONE)) for m in pattern.finditer(text)]
+    return [(*s, "") for s in spans if s[0] < s[1]]
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int, str]]]:
     """The text with surrogates, and (kind, start, end, surrogate) of each entity in the original."""
-    spans = [(m.start(), m.end(), kind, "") for kind, pattern in ENTITIES.items() for m in pattern.finditer(text)]
+    spans = identifiers(text)
     spans += [(m.start(2), m.end(2), "name", m.group(1)) for m in TITLED_NAME.finditer(text)]
     originals = {text[a:b] for a, b, _, _ in spans}
     given: dict[tuple[str, str], str] = {}
