@@ -6,8 +6,9 @@ format never share a surrogate. Every surrogate is checked against the originals
 equals another original there is permuted again. The same key gives the same surrogate in every
 document, so mentions of one person stay together.
 
-Names are found after a title, which also gives their gender. They are replaced by names of that gender
-and script; a second name in a text that would get a name already given there takes the next free one.
+Names are found after a title. Each of their words is rewritten by a keyed one-to-one mapping of its own,
+vowels to vowels and consonants to consonants of the same script. Different people thus stay different in
+all documents, and one person stays the same. The last letter stays, as it often tells the gender.
 """
 
 from __future__ import annotations
@@ -56,19 +57,14 @@ TITLES = {
     "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"),
 }
 TITLED_NAME = re.compile(r"\b(" + "|".join(t for own in TITLES.values() for t in own) + r")\.? +([^\W\d_a-z][^\W\d_]+(?: [A-ZÀ-ÞА-Я][^\W\d_]+)?)")
-FIRST_NAMES = {
-    ("m", "latin"): "Adam Bruno Carl David Emil Felix Hugo Ivan Jonas Leo Martin Oscar Paul Simon Victor".split(),
-    ("f", "latin"): "Anna Bianca Clara Diana Emma Flora Helena Ines Julia Laura Maria Nora Paula Sara Vera".split(),
-    ("m", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим".split(),
-    ("f", "cyrillic"): "Анна Вера Дарья Елена Ирина Ксения Лариса Мария Нина Ольга".split(),
-}
-LAST_NAMES = {
-    "latin": "Alder Berger Castell Dorn Ebert Falk Grant Holm Keller Lorenz Moreau Navarro Olsen Prado Rossi Santos Torres Vidal Weber Zeller".split(),
-    "cyrillic": "Белых Черных Гончаренко Дюма Живаго Коваленко Лысенко Седых Ткаченко Шевченко".split(),
-}
 CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 CLASS_OF = {c: own for own in CLASSES for c in own}
+_LETTERS = ("aeiouy", "bcdfghjklmnpqrstvwxz", "áàâãäåæéèêëíìîïóòôõöøúùûüýÿ", "çñšžčćđłńśźżřťďňğş", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
+_RANGES = ((0x4E00, 0x9FFF), (0xAC00, 0xD7A3), (0x3042, 0x3093), (0x30A2, 0x30F3), (0x0627, 0x064A), (0x05D0, 0x05EA), (0x0905, 0x0939))
+NAME_CLASSES = (*_LETTERS, *(c.upper() for c in _LETTERS if "ÿ" not in c), "ÁÀÂÃÄÅÆÉÈÊËÍÌÎÏÓÒÔÕÖØÚÙÛÜÝŸ", *("".join(map(chr, range(a, b + 1))) for a, b in _RANGES))
+NAME_CLASS_OF = {c: own for own in NAME_CLASSES for c in own}
 PASSES = 4
+TRIES = 600
 
 
 def _draw(key: bytes, *parts: object) -> int:
@@ -76,23 +72,23 @@ def _draw(key: bytes, *parts: object) -> int:
     return int.from_bytes(hmac.new(key, message, hashlib.sha256).digest()[:8], "big")
 
 
-def permute(value: str, key: bytes, kind: str) -> str:
-    """A keyed one-to-one rewriting of ``value`` that keeps the class of every character.
+def permute(value: str, key: bytes, kind: str, class_of: dict[str, str] = CLASS_OF, back: bool = False) -> str:
+    """A keyed one-to-one rewriting of ``value`` that keeps the class of every character; ``back`` undoes it.
 
     Each pass shifts one half of the characters by amounts that depend on the other half, so it can be
     undone, and different values of one format stay different.
     """
-    places = [k for k, c in enumerate(value) if c in CLASS_OF]
+    places = [k for k, c in enumerate(value) if c in class_of]
     halves, out = (places[::2], places[1::2]), list(value)
     if len(places) == 1:
         halves = (places, [])
-    for turn in range(PASSES):
+    for turn in reversed(range(PASSES)) if back else range(PASSES):
         moved, fixed = halves[turn % 2], "".join(out[k] for k in halves[1 - turn % 2])
         shift = _draw(key, kind, len(value), turn, fixed)
         for k in moved:
-            own = CLASS_OF[out[k]]
+            own = class_of[out[k]]
             shift, step = divmod(shift, len(own))
-            out[k] = own[(own.index(out[k]) + step) % len(own)]
+            out[k] = own[(own.index(out[k]) + (-step if back else step)) % len(own)]
             shift = shift or _draw(key, kind, turn, k, fixed)
     return "".join(out)
 
@@ -121,13 +117,20 @@ def _surrogate(kind: str, value: str, key: bytes) -> str:
     return before + permute(inner, key, kind) + after
 
 
-def _new_name(title: str, name: str, key: bytes, turn: int) -> str:
-    gender = next(g for g, own in TITLES.items() if title in own)
-    script = "cyrillic" if "Ѐ" <= name[0] <= "ӿ" else "latin"
-    first, last = FIRST_NAMES[gender, script], LAST_NAMES[script]
-    place = _draw(key, "name", gender, name) + turn
-    family = last[place % len(last)]
-    return f"{first[place // len(last) % len(first)]} {family}" if " " in name else family
+def name_surrogate(name: str, key: bytes) -> str:
+    """Another name for each word of ``name``: never the word itself, and never that of another word."""
+
+    def word(own: str) -> str:
+        stem, last = (own[:-1], own[-1]) if any(c in NAME_CLASS_OF for c in own[:-1]) else (own, "")
+        kind = f"name {last}"
+        # Between a rewriting and its undoing every letter moves on by one, so no word can come back.
+        moved = permute(stem, key, kind, NAME_CLASS_OF)
+        moved = "".join(c if (k := NAME_CLASS_OF.get(c)) is None else k[(k.index(c) + 1) % len(k)] for c in moved)
+        if not any(c in NAME_CLASS_OF for c in own):  # a script without listed letters
+            return "X" + "".join(chr(97 + _draw(key, "name", own, k) % 26) for k in range(16))
+        return permute(moved, key, kind, NAME_CLASS_OF, back=True) + last
+
+    return " ".join(map(word, name.split(" ")))
 
 
 def card_checksum(value: str) -> bool:
@@ -168,18 +171,11 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, i
         value = text[start:end]
         new = given.get((kind, value))
         if new is None:
-            turn, new = 0, value
-            while new in originals or new in used:
-                limit = len(LAST_NAMES["latin"]) * len(FIRST_NAMES["f", "latin"])
-                if kind != "name":
-                    new = _surrogate(kind, new, key)
-                elif turn < limit:
-                    new = _new_name(title, value, key, turn)
-                else:  # more people than listed names: a letter sequence of the same shape
-                    new = permute(new, key, kind)
-                turn += 1
-                if turn > 2 * limit:
+            new = name_surrogate(value, key) if kind == "name" else _surrogate(kind, value, key)
+            for _ in range(TRIES if kind != "name" else 0):
+                if new not in originals and new not in used:
                     break
+                new = _surrogate(kind, new, key)
             given[kind, value] = new
             used.add(new)
         parts += [text[at:start], new]
