@@ -6,7 +6,7 @@ format never share a surrogate. Every surrogate is checked against the originals
 equals another original there is permuted again. The same key gives the same surrogate in every
 document, so mentions of one person stay together.
 
-Names are found after a title. Each of their words is rewritten by a keyed one-to-one mapping of its own,
+Names are found after a title, and then wherever a first or last name of theirs stands in the text. Each word is rewritten by a keyed one-to-one mapping of its own,
 vowels to vowels and consonants to consonants of the same script. Different people thus stay different in
 all documents, and one person stays the same. The last letter stays, as it often tells the gender.
 """
@@ -52,11 +52,15 @@ IDENTITY = re.compile(
     r"|[A-CEGHJ-PR-TW-Z][A-CEGHJ-NPR-TW-Z] ?\d{2} ?\d{2} ?\d{2} ?[A-D]"  # United Kingdom
     r")(?!\w)"
 )
-TITLES = {
-    "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"),
-    "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"),
-}
-TITLED_NAME = re.compile(r"\b(" + "|".join(t for own in TITLES.values() for t in own) + r")\.? +([^\W\d_a-z][^\W\d_]+(?: [A-ZÀ-ÞА-Я][^\W\d_]+)?)")
+TITLES = (
+    "Mr Mister Mrs Ms Miss Mx Dr Doctor Prof Professor Herr Herrn Frau Professorin Monsieur Madame Mme Mlle Docteur "
+    "Señor Sr Señora Sra Señorita Srta Don Doña Dra Doctora Profesor Profesora Senhor Senhora Господин Госпожа Доктор Профессор"
+).split()
+_TITLE = rf"(?:{'|'.join(TITLES)})\b"
+_NAME = r"(?:[A-ZÀ-ÞА-Я]\. ?)*[^\W\d_a-z][^\W\d_]*(?:['’-][^\W\d_a-zß-ÿа-я][^\W\d_]+)*"
+_PARTICLES = r"(?:(?:von|van|der|den|zu|de|del|della|di|da|dos|la|le) )*"
+TITLED_NAME = re.compile(rf"\b(?:{_TITLE}\.? +)+(?!{_TITLE})({_PARTICLES}{_NAME}(?: {_PARTICLES}(?!{_TITLE}){_NAME})?)")
+LETTERS = re.compile(r"[^\W\d_]+")
 CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 CLASS_OF = {c: own for own in CLASSES for c in own}
 _LETTERS = ("aeiouy", "bcdfghjklmnpqrstvwxz", "áàâãäåæéèêëíìîïóòôõöøúùûüýÿ", "çñšžčćđłńśźżřťďňğş", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
@@ -120,7 +124,10 @@ def _surrogate(kind: str, value: str, key: bytes) -> str:
 def name_surrogate(name: str, key: bytes) -> str:
     """Another name for each word of ``name``: never the word itself, and never that of another word."""
 
-    def word(own: str) -> str:
+    def word(m: re.Match) -> str:
+        own = m.group()
+        if own.islower():  # von, de la
+            return own
         stem, last = (own[:-1], own[-1]) if any(c in NAME_CLASS_OF for c in own[:-1]) else (own, "")
         kind = f"name {last}"
         # Between a rewriting and its undoing every letter moves on by one, so no word can come back.
@@ -130,7 +137,16 @@ def name_surrogate(name: str, key: bytes) -> str:
             return "X" + "".join(chr(97 + _draw(key, "name", own, k) % 26) for k in range(16))
         return permute(moved, key, kind, NAME_CLASS_OF, back=True) + last
 
-    return " ".join(map(word, name.split(" ")))
+    return LETTERS.sub(word, name)
+
+
+def names(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of names after a title, and of every other mention of one of their words."""
+    spans = [m.span(1) for m in TITLED_NAME.finditer(text)]
+    known = {w for a, b in spans for w in LETTERS.findall(text[a:b]) if len(w) > 1 and not w.islower()}
+    if known:
+        spans += [m.span() for m in LETTERS.finditer(text) if m.group() in known]
+    return [(a, b, "name") for a, b in spans]
 
 
 def card_checksum(value: str) -> bool:
@@ -148,24 +164,23 @@ def _account_end(value: str) -> int:
     return 0
 
 
-def identifiers(text: str) -> list[tuple[int, int, str, str]]:
-    """(start, end, kind, no title) of everything but names, possibly overlapping."""
+def identifiers(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of everything but names, possibly overlapping."""
     spans = [(m.start(), m.end(), kind) for kind, pattern in ENTITIES.items() for m in pattern.finditer(text)]
     spans += [(m.start(), m.start() + _account_end(m.group()), "account") for m in IBAN.finditer(text)]
     spans += [(*m.span(), "card") for m in LONG_CARD.finditer(text) if card_checksum(m.group())]
     spans += [(*m.span(), kind) for kind, pattern in (("identity", IDENTITY), ("phone", NATIONAL_PHONE)) for m in pattern.finditer(text)]
-    return [(*s, "") for s in spans if s[0] < s[1]]
+    return [s for s in spans if s[0] < s[1]]
 
 
 def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int, str]]]:
     """The text with surrogates, and (kind, start, end, surrogate) of each entity in the original."""
-    spans = identifiers(text)
-    spans += [(m.start(2), m.end(2), "name", m.group(1)) for m in TITLED_NAME.finditer(text)]
-    originals = {text[a:b] for a, b, _, _ in spans}
+    spans = identifiers(text) + names(text)
+    originals = {text[a:b] for a, b, _ in spans}
     given: dict[tuple[str, str], str] = {}
     used: set[str] = set()
     parts, found, at = [], [], 0
-    for start, end, kind, title in sorted(spans, key=lambda s: (s[0], -s[1])):
+    for start, end, kind in sorted(spans, key=lambda s: (s[0], -s[1])):
         if start < at:
             continue
         value = text[start:end]
