@@ -1,8 +1,8 @@
 """Document fingerprints by consistent weighted sampling, in built-in Spark functions only.
 
-The terms of a text are short phrases, weighted by the characters they fill. A phrase ends after a word
-that ends in ``PHRASE_ENDS``, so its borders depend on the text nearby alone and an edit changes only the
-phrases around it. Each sample draws, for every term, two gamma variables and an offset from the term's
+The terms of a text are its runs of ``SHINGLE_WORDS`` words, weighted by how often they occur, so an edit
+changes only the few terms around it. Of words longer than ``WORD_CHARACTERS``, as in scripts without
+spaces, every character counts as a word. Each sample draws, for every term, two gamma variables and an offset from the term's
 hash. They set a grid on the scale of weights and a rank, and the term of the smallest rank is kept with
 its grid cell. Texts that give a term different weights draw from the same grid, so two texts keep the
 same pair with a probability equal to their generalised Jaccard similarity: the sum of the smaller
@@ -17,12 +17,18 @@ from pyspark.sql import functions as F
 SAMPLES = 64
 # Samples are drawn a few at a time, so that the generated code stays small enough to be compiled.
 BLOCK = 8
-WHITE_SPACE = " \t\n\x0b\x0c\r"
-PHRASE_ENDS = "dsDS.,;:!?"
+SHINGLE_WORDS = 5
+WORD_CHARACTERS = 20
+WORD = rf"(?<!\S)\S{{1,{WORD_CHARACTERS}}}(?!\S)|\S"
 
-def _phrases(text: Column) -> Column:
-    """The phrases of a text; the empty text has an empty one."""
-    return F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE)), f"(?<=[{PHRASE_ENDS}])[{WHITE_SPACE}]+")
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+
+
+def _shingles(words: str) -> Column:
+    """Hashes of all runs of words; a shorter text has one, and so has the empty text."""
+    return F.expr(f"transform(sequence(1, greatest(size({words}) - {SHINGLE_WORDS - 1}, 1)), k -> xxhash64(slice({words}, k, {SHINGLE_WORDS})))")
 
 
 def _sample(k: int) -> Column:
@@ -49,10 +55,9 @@ def weighted_fingerprints(texts: DataFrame, id_col: str, text_cols: list[str], s
     Where the texts are already partitioned by id, all counting stays where they are.
     """
     texts = texts.select(F.col(id_col).alias("id"), *text_cols)
-    each = texts.select("id", F.explode(F.array(*[F.struct(F.lit(k).alias("which"), _phrases(F.col(c)).alias("phrases")) for k, c in enumerate(text_cols)])).alias("t"))
-    terms = each.select("id", "t.which", F.explode("t.phrases").alias("phrase"))
-    terms = terms.select("id", "which", F.xxhash64("phrase").alias("term"), (F.octet_length("phrase") + 1).alias("weight"))
-    weights = terms.groupBy("id", "which", "term").agg(F.sum("weight").alias("weight"))
+    each = texts.select("id", F.explode(F.array(*[F.struct(F.lit(k).alias("which"), _words(F.col(c)).alias("words")) for k, c in enumerate(text_cols)])).alias("t"))
+    terms = each.select("id", "t.which", F.explode(_shingles("t.words")).alias("term"))
+    weights = terms.groupBy("id", "which", "term").agg(F.count("*").alias("weight"))
     drawn = weights.select("id", "which", "term", F.ln("weight").alias("log_weight"))
     blocks = drawn.withColumn("block", F.explode(F.array(*[F.lit(b) for b in range(samples // BLOCK)])))
     kept = blocks.groupBy("id", "which", "block").agg(*[_sample(k).alias(f"s{k}") for k in range(BLOCK)])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -111,7 +112,7 @@ def test_collision_rate_is_generalised_jaccard(spark):
         phrases = [("w%03d" % rng.randrange(999) + "s") for _ in range(40)]
         other = phrases[:25] + [("v%03d" % rng.randrange(999) + "s") for _ in range(15)]
         rows.append((k, " ".join(phrases), " ".join(other)))
-    weigh = lambda t: {w: t.split().count(w) for w in t.split()}
+    weigh = lambda t: Counter(zip(*(t.split()[k:] for k in range(5))))
     exact = []
     for _, a, b in rows:
         x, y = weigh(a), weigh(b)
@@ -121,6 +122,16 @@ def test_collision_rate_is_generalised_jaccard(spark):
     assert abs(found - sum(exact) / len(exact)) < 0.04
 
 
+def test_near_copies_of_any_text_have_like_fingerprints(spark):
+    rng, rows = random.Random(8), []
+    for k, (letters, joint) in enumerate([("klmnop", " "), ("klmnop#", "# "), ("天地玄黄宇宙洪荒日月", "")] * 8):
+        words = ["".join(rng.choice(letters) for _ in range(6)) for _ in range(150)]
+        other = [*words[:75], letters[:3], *words[76:]]
+        rows.append((k, joint.join(words), joint.join(other)))
+    prints = weighted_fingerprints(spark.createDataFrame(rows, "id int, a string, b string"), "id", ["a", "b"])
+    assert prints.agg(F.min(likeness(F.col("a"), F.col("b")))).first()[0] > 0.75
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(1, 30)] + [(100, k) for k in range(101, 140)] + [(5, 5)]
     got = dict(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
