@@ -157,9 +157,13 @@ def _joined(spans: str) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))))
 
 
+def _count(kind: int) -> Column:
+    """How many of the spans in ``base`` are of a kind."""
+    return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document under ``root``: counts by shape, and all spans as kind:start:end."""
     found = find_secrets(read_raw(spark, root, "documents").select("doc_id", "text"))
     found = found.withColumn("base", F.filter("secrets", lambda s: s["kind"] < 3))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
-    return found.select("doc_id", *counts, F.sha2(_joined("base"), 256).alias("base_sha256"), _joined("secrets").alias("spans"))
+    return found.select("doc_id", *map(_count, range(3)), F.sha2(_joined("base"), 256).alias("base_sha256"), _joined("secrets").alias("spans"))
