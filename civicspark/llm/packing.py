@@ -52,13 +52,13 @@ class _MergingCodec(BytePairCodec):
 
 
 @lru_cache(maxsize=2)
-def _codec(path: str) -> BytePairCodec:
+def merging_codec(path: str) -> BytePairCodec:
     return _MergingCodec(path)
 
 
 def _checksums(text: str | None, bounds: list[int] | range, vocabulary: str, end_id: int) -> tuple[int, list[int]]:
     """A document's number of tokens, and the CRC-32 of its ids between consecutive ``bounds``."""
-    ids = memoryview(_codec(vocabulary).encode(text or "").tobytes() + array("I", [end_id]).tobytes())
+    ids = memoryview(merging_codec(vocabulary).encode(text or "").tobytes() + array("I", [end_id]).tobytes())
     n = len(ids) // 4
     if isinstance(bounds, range):
         bounds = [*range(0, n, bounds.step), n]
