@@ -36,9 +36,9 @@ UNKNOWN_LANGUAGE = "und"
 
 SHARDS = 4
 FILTER_BITS = 28
-HASHES_AT_ONCE = 1 << 22
-CELL_BYTES = 1 << 25  # text bytes for each cell; they give about as many bytes of hashes
-COUNTED_BYTES = 1 << 22
+HASHES_AT_ONCE = 1 << 21
+CELL_BYTES = 1 << 23  # text bytes for each cell; they give about twice as many bytes of hashes
+COUNTED_BYTES = 1 << 20
 
 PIECE_ENDS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 BETWEEN_WORDS = PIECE_ENDS | np.isin(np.arange(256), [9, 32])
@@ -88,7 +88,7 @@ def _cell_counts(docs: DataFrame, most_words: int, cell_bits: int) -> DataFrame:
 
         parts, size = [], 0
         for batch in batches:
-            for _, hashes, *_ in _phrases(batch, most_words, 1 << 20):
+            for _, hashes, *_ in _phrases(batch, most_words, COUNTED_BYTES):
                 parts.append(hashes)
                 size += len(hashes)
                 if size > HASHES_AT_ONCE:
