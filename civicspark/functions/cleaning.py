@@ -56,8 +56,12 @@ def clean_integer(raw: Column) -> Column:
     """Parse text as an integer: commas and spaces are deleted, then a decimal number is truncated
     toward zero. So ``'1,234'`` is 1234, ``'12,5'`` is 125 and ``'1.234,56'`` is 1."""
     s = strip(F.translate(raw.cast("string"), ", ", ""))
-    d = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
-    return F.when(_finite(d) & (F.abs(d) < _INT64_LIMIT), d.try_cast("bigint"))
+    # Whole digits are kept as they are; only numbers with an exponent go through floating point.
+    whole = F.regexp_extract(s, r"^([+-]?[0-9]*)", 1)
+    whole = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
+    d = s.try_cast("double")
+    scaled = F.when(_finite(d) & (F.abs(d) < _INT64_LIMIT), d.try_cast("bigint"))
+    return F.when(s.rlike(NUMBER_PATTERN), F.when(s.rlike("[eE]"), scaled).otherwise(whole))
 
 
 def clean_decimal(raw: Column) -> Column:

@@ -29,15 +29,31 @@ def parse_strict(text: Column | str) -> Column:
 
     ``try_parse_json`` stops after the first value and ignores what follows, so ``[1] [2]`` or
     ``{"a":1}]`` would pass. The text is therefore parsed as the first of two elements, the second a
-    known mark: text that closes the array early, or holds a second value, displaces the mark. A text
-    that fails and is so large that its size may be the reason raises an error, as it may be valid.
+    known mark: text that closes the array early, or holds a second value, displaces the mark. A value
+    too large for a VARIANT is NULL too; :func:`array_elements` reads arrays of any size.
     """
     text = F.col(text) if isinstance(text, str) else text
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
     two = F.size(F.try_variant_get(marked, "$", "array<variant>")) == 2
     whole = two & (F.try_variant_get(marked, "$[1]", "string") == END_MARK)
-    too_large = F.raise_error(F.concat(F.lit("JSON text too large to parse: bytes "), F.octet_length(text))).cast("variant")
-    return F.when(whole, F.try_variant_get(marked, "$[0]", "variant")).when(F.octet_length(text) > PARSED_BYTES, too_large)
+    return F.when(whole, F.try_variant_get(marked, "$[0]", "variant"))
+
+
+def array_elements(text: Column | str, parsed: Column | None = None) -> Column:
+    """The elements of text that holds one JSON array, as VARIANTs, else NULL.
+
+    Only an element has to fit into a VARIANT, not the whole text: a large text that fails as one value is
+    read element by element, with the known mark as its last element. ``parsed`` is the text's
+    :func:`parse_strict` value when it was already computed.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    parsed = parse_strict(text) if parsed is None else parsed
+    inner = F.regexp_replace(F.rtrim(text, F.lit(" \t\n\r")), r"\]\z", f',"{END_MARK}"]')
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    marked = F.from_json(inner, "array<variant>", strict)
+    whole = F.try_variant_get(F.try_element_at(marked, F.lit(-1)), "$", "string") == END_MARK
+    large = F.when(parsed.isNull() & (F.octet_length(text) > PARSED_BYTES) & whole, F.slice(marked, 1, F.size(marked) - 1))
+    return F.coalesce(F.try_variant_get(parsed, "$", "array<variant>"), large)
 
 
 def field(v: Column, name: str) -> Column:

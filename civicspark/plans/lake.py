@@ -15,9 +15,10 @@ from pyspark.sql.utils import AnalysisException
 
 from civicspark.config import CENSUS_TOPICS, CENSUS_YEARS, MONTHLY_FILE_PATTERN, REGISTRY_FIELDS
 from civicspark.operators.geography import Geography
+from civicspark.operators.ordering import in_order, read_in_order
 from civicspark.plans import census, gold, sanctions, transfers
 from civicspark.plans.publish import BuildResult, fingerprint, publish, record_failure
-from civicspark.schemas import GOLD, SILVER
+from civicspark.schemas import GOLD, SILVER, SORT_KEYS
 from civicspark.sources.census import base_name, census_file_name
 from civicspark.sources.lake import Lake, new_lake_root
 from civicspark.sources.raw import read_raw
@@ -191,8 +192,7 @@ def input_versions(lake: Lake, inputs: dict[str, DataFrame]) -> dict[str, tuple[
     out = {}
     for t, df in inputs.items():
         if t not in recorded:
-            r = fingerprint(df).first()
-            recorded[t] = (r.md5, r.record_count)
+            recorded[t] = fingerprint(df)
         out[t] = recorded[t]
     return out
 
@@ -407,6 +407,15 @@ def quarantine_transfer_records(spark: SparkSession, root: str) -> DataFrame:
     return lake.read("quarantine", "transfer_records").select("file_name", "pos", "reason")
 
 
+def sort_table(spark: SparkSession, root: str, table: str = "fact_federal_transfers", columns: list[str] | None = None) -> DataFrame:
+    """Write a silver table in one order across all its files, nulls last, and read it back with each
+    row's position. The default order is that in which the table is published."""
+    rows = silver_frame(RawInputs(spark, root), table)
+    path = f"{new_lake_root(spark)}/{table}"
+    in_order(rows, columns or SORT_KEYS[table]).write.parquet(path)
+    return read_in_order(spark, path, SILVER[table])
+
+
 def write_partitioned_transfers(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Write the transfers fact table partitioned by year and month, replacing only the partitions
     written, with a JSON Lines twin; return the rows read back with their declared types."""

@@ -5,11 +5,14 @@ downloads are taken from a start page upward and stop before the first page that
 empty or unusable, after the page cap, or after the start page when the dataset is not paginated.
 Stop pages are found with aggregations and one anti join per dataset, not by ranking all pages in
 one partition; record offsets are running sums over the taken pages, which the cap bounds.
+
+Page bodies are classified where they are read. Which fetch of a page counts, and which pages are taken, is
+decided on narrow rows; bodies are then fetched for the chosen pages only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicspark.config import MAX_PAGES
@@ -24,12 +27,12 @@ def validate_pages(landed_pages: DataFrame) -> DataFrame:
     """Label every fetched page and decide whether it may land (``ok`` and ``header_only``)."""
     body = F.col("body")
     v = J.parse_strict(body)
-    n = F.size(F.try_variant_get(v, "$", "array<variant>"))
+    elements = J.array_elements(body, v)
     status = (
         F.when(body == "", "empty")
         .when(~F.lower(F.col("content_type")).contains("application/json"), "non_json")
-        .when(v.isNull(), "invalid_json")
-        .when(F.col("dataset").startswith("census") & J.kind(v).startswith("ARRAY") & (n < 2), "header_only")
+        .when(v.isNull() & elements.isNull(), "invalid_json")
+        .when(F.col("dataset").startswith("census") & (F.size(elements) < 2), "header_only")
         .otherwise("ok")
     )
     return landed_pages.select("dataset", "page", "fetched_at", status.alias("status")).withColumn(
@@ -37,17 +40,23 @@ def validate_pages(landed_pages: DataFrame) -> DataFrame:
     )
 
 
-def latest_pages(landed_pages: DataFrame) -> DataFrame:
-    """Latest fetch of each ``(dataset, page)`` with its body kind and record count."""
-    latest = landed_pages.groupBy("dataset", "page").agg(
-        F.max(F.struct("fetched_at", "body", "requires_pagination")).alias("l")
-    )
-    out = latest.select("dataset", "page", "l.fetched_at", "l.body", "l.requires_pagination")
-    out = out.withColumn("kind", body_kind(F.col("body")))
-    n = F.when(F.col("kind") == "object", F.lit(1)).otherwise(
-        F.coalesce(F.size(F.try_variant_get(J.parse_strict(F.col("body")), "$", "array<variant>")), F.lit(0))
+FETCH = ["dataset", "page", "fetched_at"]
+
+
+def page_index(landed_pages: DataFrame) -> DataFrame:
+    """Every fetch with its body's kind, record count and MD5, without the body."""
+    kind = body_kind(F.col("body"))
+    n = F.when(F.col("kind") == "object", F.lit(1)).otherwise(F.coalesce(F.size(J.array_elements("body")), F.lit(0)))
+    return landed_pages.withColumn("kind", kind).select(
+        *FETCH, "requires_pagination", "kind", n.cast("bigint").alias("n_records"), F.md5("body").alias("md5")
     )
-    return out.withColumn("n_records", n.cast("bigint"))
+
+
+def latest_pages(index: DataFrame) -> DataFrame:
+    """The latest fetch of each ``(dataset, page)``."""
+    rest = [c for c in index.columns if c not in FETCH]
+    latest = index.groupBy("dataset", "page").agg(F.max(F.struct("fetched_at", *rest)).alias("l"))
+    return latest.select("dataset", "page", "l.*")
 
 
 def take_pages(pages: DataFrame, starts: DataFrame, max_pages: int = MAX_PAGES) -> tuple[DataFrame, DataFrame]:
@@ -107,57 +116,43 @@ def take_pages(pages: DataFrame, starts: DataFrame, max_pages: int = MAX_PAGES)
     return taken, summary
 
 
-def page_records(taken: DataFrame, pages: DataFrame) -> DataFrame:
-    """Records of taken pages: array elements in order, or the lone object, with their sequence.
+def bodies_of(fetches: DataFrame, landed_pages: DataFrame) -> DataFrame:
+    """``fetches`` with the body of each; a fetch that was landed twice gives one row.
 
-    ``taken`` holds the narrow rows chosen by :func:`take_pages`; the bodies come from ``pages``
-    (:func:`latest_pages`, already partitioned by ``(dataset, page)``), so the join moves no body.
-    Each body is parsed once: an object becomes a one-element array before the explode.
+    The fetches are few and narrow, so where they are small Spark sends them to the bodies.
     """
-    bodies = taken.select("dataset", "page", "offset", "kind").join(pages.select("dataset", "page", "body"), ["dataset", "page"])
-    v = J.parse_strict(F.col("body"))
-    elements = F.when(F.col("kind") == "object", F.array(v)).otherwise(F.try_variant_get(v, "$", "array<variant>"))
-    exploded = bodies.select("dataset", "page", "offset", F.posexplode(elements).alias("pos", "element"))
-    return exploded.select(
-        "dataset",
-        (F.col("offset") + F.col("pos")).cast("bigint").alias("seq"),
-        F.col("page").cast("int").alias("page"),
-        F.col("pos").cast("int").alias("pos"),
-        F.to_json("element").alias("record"),
-    )
+    keyed = landed_pages.select(*FETCH, "body", F.md5("body").alias("md5"))
+    return keyed.join(fetches, [*FETCH, "md5"]).dropDuplicates(FETCH)
 
 
-def page_index(pages: DataFrame) -> DataFrame:
-    """The narrow columns of :func:`latest_pages` (no body), computed once.
+def page_records(pages: DataFrame) -> DataFrame:
+    """Records of pages with their body: array elements in order, or the lone object, as JSON text."""
+    v = J.parse_strict("body")
+    elements = F.when(F.col("kind") == "object", F.array(v)).otherwise(J.array_elements("body", v))
+    others = [c for c in pages.columns if c not in ("body", "kind")]
+    exploded = pages.select(*others, F.posexplode(elements).alias("pos", "element"))
+    return exploded.withColumns({"page": F.col("page").cast("int"), "pos": F.col("pos").cast("int"), "record": F.to_json("element")}).drop("element")
 
-    The stop rules read these columns in several branches; materializing them means each body is
-    scanned, shuffled and classified once for all of them.
-    """
-    return materialize(pages.drop("body"))
+
+def sequenced_records(taken: DataFrame, landed_pages: DataFrame) -> DataFrame:
+    """Records of the pages that :func:`take_pages` took, each with its place ``seq`` in its dataset."""
+    pages = bodies_of(taken.select(*FETCH, "md5", "offset", "kind"), landed_pages)
+    return page_records(pages).select("dataset", (F.col("offset") + F.col("pos")).cast("bigint").alias("seq"), "page", "pos", "record")
 
 
 def consolidate(landed_pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Each dataset's pages from page 1, in order, as one record sequence."""
-    pages = latest_pages(landed_pages).where(F.col("page") >= 1)
-    index = page_index(pages)
+    index = materialize(latest_pages(page_index(landed_pages.where(F.col("page") >= 1))))
     starts = index.select("dataset").distinct().withColumn("start_page", F.lit(1).cast("bigint"))
     taken, _ = take_pages(index, starts, max_pages)
-    return page_records(taken, pages)
+    return sequenced_records(materialize(taken), landed_pages)
 
 
-def resume_from_checkpoints(landed_pages: DataFrame, checkpoints: DataFrame, max_pages: int = MAX_PAGES) -> tuple[DataFrame, DataFrame]:
-    """New records and advanced checkpoints for every dataset with pages or a checkpoint.
-
-    A completed checkpoint resumes after its last page; otherwise the download restarts at page 1
-    and the prior totals are reset. If nothing is taken the checkpoint stays as it was. The new
-    records continue the dataset's sequence after its prior total.
-    """
-    pages = latest_pages(landed_pages)
-    index = page_index(pages)
-    datasets = landed_pages.select("dataset").unionByName(checkpoints.select("dataset")).distinct()
+def starting_points(datasets: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Where each dataset's download goes on, with its prior total and its checkpoint's values."""
     cp = datasets.join(checkpoints.select("dataset", "last_page", "total_records", "completed"), "dataset", "left")
     done = F.coalesce(F.col("completed"), F.lit(False))
-    starts = cp.select(
+    return cp.select(
         "dataset",
         F.when(done, F.col("last_page") + 1).otherwise(F.lit(1)).cast("bigint").alias("start_page"),
         F.when(done, F.col("total_records")).otherwise(F.lit(0)).alias("prior_total"),
@@ -165,9 +160,12 @@ def resume_from_checkpoints(landed_pages: DataFrame, checkpoints: DataFrame, max
         F.coalesce(F.col("total_records"), F.lit(0)).alias("cp_total"),
         done.alias("cp_completed"),
     )
-    taken, summary = take_pages(index, starts.select("dataset", "start_page"), max_pages)
+
+
+def advanced_checkpoints(starts: DataFrame, summary: DataFrame) -> DataFrame:
+    """Checkpoints after taking pages; where nothing was taken they stay as they were."""
     any_taken = F.col("new_records") > 0
-    result = starts.join(summary.drop("start_page"), "dataset", "left").select(
+    return starts.join(summary.drop("start_page"), "dataset", "left").select(
         "dataset",
         "start_page",
         F.coalesce(F.col("new_records"), F.lit(0)).cast("bigint").alias("new_records"),
@@ -175,28 +173,34 @@ def resume_from_checkpoints(landed_pages: DataFrame, checkpoints: DataFrame, max
         F.when(any_taken, F.col("prior_total") + F.col("new_records")).otherwise(F.col("cp_total")).cast("bigint").alias("total_records"),
         F.when(any_taken, F.col("completed")).otherwise(F.col("cp_completed")).alias("completed"),
     )
+
+
+def resume_from_checkpoints(landed_pages: DataFrame, checkpoints: DataFrame, max_pages: int = MAX_PAGES) -> tuple[DataFrame, DataFrame]:
+    """New records and advanced checkpoints for every dataset with pages or a checkpoint.
+
+    A completed checkpoint resumes after its last page; otherwise the download restarts at page 1
+    and the prior totals are reset. If nothing is taken the checkpoint stays as it was. The new
+    records continue the dataset's sequence after its prior total.
+    """
+    index = materialize(latest_pages(page_index(landed_pages)))
+    datasets = landed_pages.select("dataset").unionByName(checkpoints.select("dataset")).distinct()
+    starts = starting_points(datasets, checkpoints)
+    taken, summary = take_pages(index, starts.select("dataset", "start_page"), max_pages)
     taken = taken.join(starts.select("dataset", "prior_total"), "dataset").withColumn("offset", F.col("offset") + F.col("prior_total"))
-    return page_records(taken, pages), result
+    return sequenced_records(materialize(taken), landed_pages), advanced_checkpoints(starts, summary)
 
 
 def content_hash_decisions(landed_pages: DataFrame, fast: bool = False) -> DataFrame:
     """Per page: MD5 of the latest fetch and whether it must land against the earliest (stored) fetch."""
-    per_page = landed_pages.groupBy("dataset", "page").agg(
-        F.max(F.struct("fetched_at", "body")).alias("latest"),
-        F.min(F.struct("fetched_at", "body")).alias("stored"),
+    fetches = landed_pages.select(*FETCH, F.md5("body").alias("md5"))
+    per_page = fetches.groupBy("dataset", "page").agg(
+        F.max(F.struct("fetched_at", "md5")).alias("latest"),
+        F.min(F.struct("fetched_at", "md5")).alias("stored"),
         F.count(F.lit(1)).alias("fetches"),
     )
-    md5 = F.md5(F.col("latest.body"))
-    has_stored = F.col("fetches") > 1
-    same = F.md5(F.col("stored.body")) == md5
-    skip = has_stored & (F.lit(fast) | same)
+    skip = (F.col("fetches") > 1) & (F.lit(fast) | (F.col("stored.md5") == F.col("latest.md5")))
     return per_page.select(
-        "dataset",
-        "page",
-        md5.alias("md5"),
-        F.when(skip, "skip").otherwise("land").alias("action"),
-        F.col("latest.body").alias("body"),
-        F.col("latest.fetched_at").alias("fetched_at"),
+        "dataset", "page", "latest.md5", F.when(skip, "skip").otherwise("land").alias("action"), "latest.fetched_at"
     )
 
 
@@ -239,10 +243,10 @@ def consolidate_pages(spark: SparkSession, root: str) -> DataFrame:
     return consolidate(read_raw(spark, root, "landed_pages"))
 
 
-def _replace_parts(lake: Lake, name: str, rows: DataFrame, by: list[str]) -> None:
-    """Write ``rows`` into a bronze table, replacing only the parts of it that they belong to."""
-    writer = rows.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*by).parquet(lake.path("bronze", name))
+PAGE_RECORDS = "dataset string, seq bigint, page int, pos int, record string"
+PAYLOADS = "dataset string, page int, md5 string, fetched_at timestamp_ntz, body string"
+# Payloads are stored in this many parts, by a hash of their page.
+PAYLOAD_PARTS = 64
 
 
 def append_new_pages(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
@@ -250,43 +254,53 @@ def append_new_pages(spark: SparkSession, root: str, lake_root: str | None = Non
     write the advanced checkpoints (records first, so a failure never advances a checkpoint).
 
     The checkpoints that the last run left in the lake take precedence over the raw ones. Records are
-    stored by dataset and start page: a run that repeats one writes the same part again, and parts of
-    other start pages stay as they are.
+    stored by dataset and start page. A run that repeats one replaces that part, and a download that
+    restarted at page 1 replaces all of its dataset's parts, so no record is stored twice.
     """
     lake = Lake(spark, lake_root or new_lake_root(spark))
     columns = ["dataset", "last_page", "total_records", "completed"]
     checkpoints = read_raw(spark, root, "page_checkpoints").select(columns)
-    stored = lake.read("bronze", "page_checkpoints")
-    if stored is not None:
+    kept = lake.versioned("bronze", "page_checkpoints")
+    if (stored := kept.read()) is not None:
         checkpoints = materialize(stored.select(columns).unionByName(checkpoints.join(stored, "dataset", "left_anti")))
     records, advanced = resume_from_checkpoints(read_raw(spark, root, "landed_pages"), checkpoints)
     advanced = materialize(advanced)
-    _replace_parts(lake, "page_records", records.join(advanced.select("dataset", "start_page"), "dataset"), ["dataset", "start_page"])
-    stamped = advanced.withColumn("last_updated", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss"))
-    stamped.write.mode("overwrite").parquet(lake.path("bronze", "page_checkpoints"))
+
+    table = lake.versioned("bronze", "page_records", PAGE_RECORDS)
+    part = F.concat_ws(":", "start_page", "dataset")
+    written = table.write(records.join(advanced.select("dataset", part.alias("part")), "dataset"))
+    new = {r.dataset: r.start_page for r in advanced.where("new_records > 0").select("dataset", "start_page").collect()}  # one row for each dataset
+    restarted = {dataset for dataset, start in new.items() if start == 1}
+    old = [p for p in table.live() if p.split(":", 1)[1] in restarted and not p.startswith("1:")]
+    table.switch(written, [f"{start}:{dataset}" for dataset, start in new.items()], removed=old)
+    kept.replace(advanced.withColumn("last_updated", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss")))
     return advanced
 
 
+def payload_part() -> Column:
+    return F.pmod(F.xxhash64("dataset", "page"), F.lit(PAYLOAD_PARTS)).cast("string")
+
+
 def upsert_by_content_hash(spark: SparkSession, root: str, fast: bool = False, lake_root: str | None = None) -> DataFrame:
     """Decide per page whether its latest payload must land, and store those payloads with their MD5.
 
     A payload replaces the one stored for its page; where the lake already holds the same MD5, nothing
-    is written. Payloads are stored by dataset, so only datasets with a changed page are rewritten.
+    is written. Only the parts of the store that hold a changed page are rewritten.
     """
     lake = Lake(spark, lake_root or new_lake_root(spark))
     pages = read_raw(spark, root, "landed_pages")
-    decisions = materialize(content_hash_decisions(pages, fast).drop("body"))
-    landing = decisions.where("action = 'land'").select("dataset", "page", "md5", "fetched_at")
-    stored = lake.read("bronze", "payloads")
-    if stored is not None:
+    decisions = materialize(content_hash_decisions(pages, fast))
+    landing = decisions.where("action = 'land'").drop("action")
+    table = lake.versioned("bronze", "payloads", PAYLOADS)
+    if (stored := table.read()) is not None:
         landing = landing.join(stored.select("dataset", "page", "md5"), ["dataset", "page", "md5"], "left_anti")
-    key = ["dataset", "page", "fetched_at"]
-    bodies = pages.select(*key, "body").groupBy(*key).agg(F.max("body").alias("body"))
-    changed = materialize(landing.join(bodies, key).select("dataset", "page", "md5", "fetched_at", "body"))
-    if stored is not None:
-        same = stored.join(changed.select("dataset").distinct(), "dataset", "left_semi").join(changed, ["dataset", "page"], "left_anti")
-        changed = materialize(changed.unionByName(same))
-    _replace_parts(lake, "payloads", changed, ["dataset"])
+    changed = materialize(bodies_of(landing, pages).withColumn("part", payload_part()))
+    parts = [r.part for r in changed.select("part").distinct().collect()]
+    if parts:
+        rows = changed.select("dataset", "page", "md5", "fetched_at", "body", "part")
+        if stored is not None:
+            rows = rows.unionByName(table.read(parts).join(changed, ["dataset", "page"], "left_anti"))
+        table.replace(rows, parts)
     return decisions.select("dataset", "page", "md5", "action")
 
 

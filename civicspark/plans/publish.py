@@ -1,21 +1,22 @@
 """Publishing a built table: Parquet, JSON Lines twin, manifest rows, version and an audit record.
 
-The table is computed once into a staging folder on the lake's filesystem and fingerprinted from
-there (row count and content hash in one aggregation). Only a table with rows is copied into place,
-so an empty result fails without touching the previous table. Staging on the shared filesystem
-rather than caching keeps the built rows safe from lost executors and needs no executor disk the
-size of the table. The manifest rows and the version of the table are written after its data.
+The table is written once, in its sort order, as a new version beside the previous one; its row count
+and content hash are observed on the way. The new version takes over in one step after its JSON Lines
+twin is complete, and only if it has rows. A build that fails or gives nothing leaves the previous table as
+it was. The manifest rows and the fingerprint of the table are written after its data.
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from civicspark.operators.ordering import in_order
 from civicspark.schemas import SORT_KEYS
 from civicspark.sources.lake import Lake
 
@@ -28,13 +29,20 @@ class BuildResult:
     error: str | None = None
 
 
-def fingerprint(df: DataFrame) -> DataFrame:
-    """One row ``(record_count, md5)`` identifying a table's rows independently of its file layout:
-    the count and an exact decimal sum of per-row 64-bit hashes."""
-    h = F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
-    return df.agg(F.count(F.lit(1)).alias("record_count"), F.sum(h.cast("decimal(38,0)")).alias("_h")).select(
-        "record_count", F.md5(F.concat_ws(":", F.col("record_count").cast("string"), F.col("_h").cast("string"))).alias("md5")
-    )
+def _hash_sum(df: DataFrame) -> Column:
+    """An exact decimal sum of per-row 64-bit hashes."""
+    row_hash = F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    return F.sum(row_hash.cast("decimal(38,0)"))
+
+
+def _digest(rows: int, hash_sum) -> str:
+    return hashlib.md5(f"{rows}:{hash_sum}".encode() if rows else b"0").hexdigest()
+
+
+def fingerprint(df: DataFrame) -> tuple[str, int]:
+    """A digest that identifies a table's rows independently of its file layout, and their number."""
+    rows, hash_sum = df.agg(F.count(F.lit(1)), _hash_sum(df)).first()
+    return _digest(rows, hash_sum), rows
 
 
 def publish(
@@ -44,7 +52,6 @@ def publish(
     layer: str,
     sources: DataFrame | None = None,
     records_in: int | None = None,
-    partition_by: list[str] | None = None,
 ) -> BuildResult:
     """Write ``df`` as ``layer/table_name`` with its JSON twin, manifest rows, version and audit record.
 
@@ -55,21 +62,17 @@ def publish(
     started = datetime.now()
     output_key = f"{layer}/{table_name}"
     sort_cols = SORT_KEYS.get(table_name, [])
-    staging = lake.staging_path(table_name)
     source_keys: list[str] = []
-    try:
-        df.write.parquet(staging)
-        staged = lake.spark.read.schema(df.schema).parquet(staging)
-        version = fingerprint(staged).first()
-        n = version.record_count
-        if n == 0:
-            lake.append_audit(_audit(table_name, "FAILED", records_in, 0, source_keys, output_key, "no rows resulted", started))
-            return BuildResult(table_name, "FAILED", 0, "no rows resulted")
-        lake.write(staged.sortWithinPartitions(*sort_cols) if sort_cols else staged, layer, table_name, partition_by)
-        written = lake.read(layer, table_name, schema=df.schema)
-        lake.write_json_twin(written, layer, table_name, partition_by)
-    finally:
-        lake.remove_staging(staging)
+    seen = Observation()
+    rows = in_order(df, sort_cols) if sort_cols else df
+    table = lake.versioned(layer, table_name, df.schema)
+    written = table.write(rows.observe(seen, F.count(F.lit(1)).alias("rows"), _hash_sum(df).alias("hash")))
+    n = seen.get["rows"]
+    if n == 0:
+        lake.append_audit(_audit(table_name, "FAILED", records_in, 0, source_keys, output_key, "no rows resulted", started))
+        return BuildResult(table_name, "FAILED", 0, "no rows resulted")
+    lake.write_json_twin(table.written([written]).drop("written", "part"), layer, table_name, version=written)
+    table.switch(written)
     src = sources if sources is not None else lake.spark.createDataFrame([], "source_file string, md5 string")
     rows = src.select(
         "source_file",
@@ -80,7 +83,7 @@ def publish(
     )
     source_keys = sorted(r.source_file for r in rows.select("source_file").distinct().collect())
     lake.replace_manifest(table_name, rows)
-    lake.replace_version(table_name, version.md5, n, started)
+    lake.replace_version(table_name, _digest(n, seen.get["hash"]), n, started)
     lake.append_audit(_audit(table_name, "SUCCESS", records_in, n, source_keys, output_key, None, started))
     return BuildResult(table_name, "SUCCESS", n)
 

@@ -2,8 +2,8 @@
 and the audit log.
 
 A lake is a root folder on any Hadoop filesystem with ``silver/``, ``gold/`` and ``_control/``
-underneath. Tables are replaced whole (or by partition); nothing is deleted that this code did
-not write in the same run.
+underneath. Published tables are versioned: a new version is written beside the old one and takes over
+in one step (:mod:`civicspark.sources.versions`). Other tables are replaced whole or by partition.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from civicspark.sources.versions import VersionedTable
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
@@ -82,29 +84,16 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._staged: set[str] = set()
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def staging_path(self, name: str) -> str:
-        """A new folder for one build of ``name``, on the lake's filesystem."""
-        path = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        self._staged.add(path)
-        return path
-
-    def remove_staging(self, path: str) -> None:
-        """Delete a staging folder handed out by :meth:`staging_path` of this object."""
-        if path not in self._staged:
-            raise ValueError(f"not a staging folder made here: {path}")
-        self._staged.discard(path)
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
     def json_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}_json"
 
+    def versioned(self, layer: str, name: str, schema: T.StructType | str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(layer, name), schema)
+
     @property
     def manifest_path(self) -> str:
         return f"{self.root}/_control/build_manifest"
@@ -119,6 +108,9 @@ class Lake:
 
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         """Read a table; an absent table is reported as ``None`` instead of raising."""
+        published = self.versioned(layer, name, schema).read()
+        if published is not None:
+            return published.drop("part")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -146,12 +138,17 @@ class Lake:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(layer, name))
 
-    def write_json_twin(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> None:
-        """JSON Lines copy of a table, with nulls written out and ISO dates."""
+    def write_json_twin(
+        self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None, version: str | None = None
+    ) -> None:
+        """JSON Lines copy of a table, with nulls written out and ISO dates.
+
+        The copy of a published table has a folder for each ``version``.
+        """
         writer = df.write.mode("overwrite").option("ignoreNullFields", False)
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.json(self.json_path(layer, name))
+        writer.json(self.json_path(layer, name) + (f"/written={version}" if version else ""))
 
     def replace_manifest(self, table_name: str, rows: DataFrame) -> None:
         """Replace the manifest rows of one table; other tables' rows are left as they are."""

@@ -1,7 +1,8 @@
 """Fetched API pages and JSON-array documents.
 
 A landed page body is one JSON document, usually an array of records. Arrays cannot be split, so
-one body is one row and must fit in a task; the job scales with the number of pages.
+one body is one row and must fit in a task; the job scales with the number of pages. Large arrays are read
+element by element.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ def body_kind(body: Column) -> Column:
     """'array', 'empty_array', 'object', 'other' (another valid JSON value) or 'invalid'."""
     v = J.parse_strict(body)
     k = J.kind(v)
-    n = F.size(F.try_variant_get(v, "$", "array<variant>"))
+    n = F.size(J.array_elements(body, v))
     return (
-        F.when(v.isNull(), "invalid")
-        .when(k.startswith("ARRAY") & (n > 0), "array")
+        F.when(n > 0, "array")
+        .when(v.isNull(), "invalid")
         .when(k.startswith("ARRAY"), "empty_array")
         .when(k.startswith("OBJECT"), "object")
         .otherwise("other")
@@ -31,9 +32,8 @@ def explode_array(df: DataFrame, body_col: str = "body") -> DataFrame:
 
     Bodies that are not valid JSON arrays give no rows.
     """
-    elements = F.try_variant_get(J.parse_strict(F.col(body_col)), "$", "array<variant>")
     others = [c for c in df.columns if c != body_col]
-    return df.select(*others, F.posexplode(elements).alias("pos", "element")).select(
+    return df.select(*others, F.posexplode(J.array_elements(body_col)).alias("pos", "element")).select(
         *others, F.col("pos").cast("int").alias("pos"), F.to_json("element").alias("record")
     )
 

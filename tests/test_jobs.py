@@ -224,9 +224,7 @@ def test_file_duplicates_compare_texts_exactly(spark):
     assert out == {"a.json": (6, 4, 2), "b.json": (3, 1, 2)}
 
 
-def test_publish_keeps_previous_table_on_empty_result_and_cleans_staging(spark):
-    import os
-
+def test_publish_keeps_previous_table_on_empty_result(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     lk = Lake(spark, root)
     first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
@@ -234,7 +232,6 @@ def test_publish_keeps_previous_table_on_empty_result_and_cleans_staging(spark):
     empty = first.where("k > 10")
     assert publish(lk, empty, "t", "silver").status == "FAILED"
     assert sorted(tuple(r) for r in lk.read("silver", "t").collect()) == [(1, "a"), (2, "b")]
-    assert os.listdir(f"{root}/_staging") == []
     assert [r.record_count for r in lk.versions().collect()] == [2]
 
 

@@ -69,6 +69,27 @@ def test_last_value_of_a_repeated_key_counts(spark, sf001):
     assert json.loads(value) == {"a": 2}
 
 
-def test_page_too_large_to_parse_is_an_error(spark):
-    with pytest.raises(Exception, match="too large"):
-        spark.range(1).select(J.parse_strict(F.concat(F.lit('["'), F.repeat(F.lit("x"), 140_000_000), F.lit('"]'))).isNull()).collect()
+@pytest.mark.parametrize("opening, closing, valid", [("[", "7] ", True), ("<html>", "", False), ("[", "7][", False), ("[", "7", False)])
+def test_large_pages_are_read_or_labelled(spark, opening, closing, valid):
+    element = '{"k":"' + "x" * 990 + '"},'
+    text = F.concat(F.lit(opening), F.repeat(F.lit(element), (F.col("id") + 17_000).cast("int")), F.lit(closing))
+    page = spark.range(1).select(
+        F.lit("a").alias("dataset"), F.lit(1).alias("page"), F.current_timestamp().alias("fetched_at"), F.lit("application/json").alias("content_type"), text.alias("body")
+    )
+    assert landing.validate_pages(page).first().status == ("ok" if valid else "invalid_json")
+    # The last element, read from the whole page at once, and element by element as for pages beyond any VARIANT.
+    for parsed in (None, F.lit(None).cast("variant")):
+        last = F.try_element_at(J.array_elements("body", parsed), F.lit(-1))
+        assert page.select(F.try_variant_get(last, "$", "int")).first()[0] == (7 if valid else None)
+
+
+def test_restarted_download_replaces_what_later_runs_added(spark):
+    lake = new_lake_root(spark)
+    first = [("a", 1, 0, '[{"k":1}]'), ("a", 2, 0, '[{"k":2}]'), ("a", 3, 0, "[]"), ("b", 1, 0, '[{"k":9}]'), ("b", 2, 0, "[]")]
+    second = [*first, ("a", 3, 1, '[{"k":3}]')]
+    starts = []
+    for pages in (first, second, second):
+        rows = {r.dataset: r for r in landing.append_new_pages(spark, raw_root(spark, pages), lake).collect()}
+        starts.append(rows["a"].start_page)
+    assert starts == [1, 3, 1] and rows["a"].total_records == 3
+    assert stored(spark, lake, "page_records", "dataset", "seq", "record") == [("a", k, f'{{"k":{k + 1}}}') for k in range(3)] + [("b", 0, '{"k":9}')]
