@@ -4,8 +4,10 @@ Transfer elements land as files; a file of one month may arrive over several bat
 
 * :func:`start_fact_stream` maintains the transfers fact table. Each micro-batch picks the first
   element per key among its own rows, merges them with the stored winners of the (year, month)
-  slices it touches, and replaces only those slices. The merge is a ``min`` per key, so replaying a
-  batch after a failure changes nothing, and a lower position that arrives late still wins.
+  slices it touches, and replaces only those slices: they are written to a folder of their own and take
+  over together when all are complete. The merge is a ``min`` per key, so a lower position that arrives
+  late still wins. A batch that was stopped midway has changed nothing, and one that was completed is skipped
+  when it is repeated.
 * :func:`start_totals_stream` keeps monthly totals with Structured Streaming state: a
   de-duplication on the fact key followed by an aggregation, so late elements still count in their
   file's month and nothing is dropped for lateness.
@@ -19,14 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from civicspark.config import TRANSFER_KEY
 from civicspark.operators.geography import Geography
-from civicspark.operators.relational import keep_first
+from civicspark.operators.relational import keep_first, materialize
 from civicspark.plans.transfers import first_per_key, resolve_fields
 from civicspark.schemas import SILVER
-from civicspark.sources.lake import scratch_root
+from civicspark.sources.versions import VersionedTable
 
 RECORD_SCHEMA = "file_name string, pos bigint, record string, landed_at timestamp_ntz"
 FACT_COLUMNS = SILVER["fact_federal_transfers"].fieldNames()
@@ -44,47 +45,28 @@ def read_landed(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
+def fact_slices(spark: SparkSession, output: str) -> VersionedTable:
+    """The stored winners by month, each with the file and position that it came from."""
+    return VersionedTable(spark, f"{output}/table", STATE_SCHEMA)
+
+
 class SliceMerger:
     """Merges a batch into the stored winners of the (year, month) slices it touches."""
 
     def __init__(self, spark: SparkSession, output: str, geo: Geography, key=TRANSFER_KEY):
-        self.spark = spark
-        self.state_path = f"{output}/state"
-        self.table_path = f"{output}/table"
+        self.table = fact_slices(spark, output)
         self.geo = geo
         self.key = key
-        scratch_root(spark)
-
-    def stored(self, months: list[tuple[int, int]]) -> DataFrame | None:
-        try:
-            df = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
-        except AnalysisException:
-            return None
-        cond = None
-        for y, m in months:
-            c = (F.col("year") == y) & (F.col("month") == m)
-            cond = c if cond is None else cond | c
-        return df.where(cond)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        winners = first_per_key(resolve_fields(batch, self.geo), self.key).select(*STATE_SCHEMA.fieldNames())
-        winners = winners.checkpoint()
-        months = [(r.year, r.month) for r in winners.select("year", "month").distinct().collect()]
-        if not months:
+        if self.table.version() >= batch_id:
             return
-        old = self.stored(months)
-        merged = winners if old is None else keep_first(old.unionByName(winners), list(self.key), ["file_name", "pos"])
-        # The stored slices are read by this plan and then replaced, so cut the lineage first.
-        merged = merged.select(*STATE_SCHEMA.fieldNames()).checkpoint()
-        for path, cols in ((self.state_path, STATE_SCHEMA.fieldNames()), (self.table_path, FACT_COLUMNS)):
-            (
-                merged.select(*cols)
-                .hint("rebalance", "year", "month")
-                .write.mode("overwrite")
-                .partitionBy("year", "month")
-                .option("partitionOverwriteMode", "dynamic")
-                .parquet(path)
-            )
+        winners = materialize(first_per_key(resolve_fields(batch, self.geo), self.key).withColumn("part", F.concat_ws("-", "year", "month")))
+        months = [r.part for r in winners.select("part").distinct().collect()]
+        stored = self.table.read(months)
+        if stored is not None:
+            winners = keep_first(stored.unionByName(winners), [*self.key, "part"], ["file_name", "pos"])
+        self.table.replace(winners.select(*STATE_SCHEMA.fieldNames(), "part"), months, version=batch_id)
 
 
 def start_fact_stream(
@@ -105,7 +87,8 @@ def start_fact_stream(
 
 
 def read_fact_table(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(SILVER["fact_federal_transfers"]).parquet(f"{output}/table").select(*FACT_COLUMNS)
+    stored = fact_slices(spark, output).read()
+    return stored.select(*FACT_COLUMNS) if stored is not None else spark.createDataFrame([], SILVER["fact_federal_transfers"])
 
 
 class TotalsWriter:
