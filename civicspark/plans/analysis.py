@@ -263,7 +263,7 @@ def anomalies(fact: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 def efficiency(fact: DataFrame, socio: DataFrame) -> DataFrame:
     """Transfers received per municipality next to its socioeconomic change between censuses:
-    total and per-capita amounts, and amounts per point of income and literacy change."""
+    total and per-capita amounts, the amount per point of income change, and where it stood in 2010."""
     totals = fact.where(F.col("municipality_code").isNotNull()).groupBy("municipality_code").agg(
         F.count(F.lit(1)).alias("transfers"), F.sum("transfer_amount").alias("total_amount")
     )
@@ -284,6 +284,9 @@ def efficiency(fact: DataFrame, socio: DataFrame) -> DataFrame:
             (pop > 0) & (F.col("income_change_pct") != 0),
             round_half_even(F.col("total_amount") / pop / F.col("income_change_pct"), 4),
         ).alias("per_capita_per_income_point"),
+        "population_2010",
+        "avg_income_2010",
+        "households_2010",
     )
 
 

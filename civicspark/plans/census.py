@@ -6,6 +6,8 @@ among the rows whose code and value parse. The year is taken from the file name
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,6 +110,36 @@ def fact_income(census_rows: DataFrame, geo: Geography, years=CENSUS_YEARS) -> D
     return enforce_schema(kept.withColumnRenamed("value", "avg_income"), SILVER["fact_income"])
 
 
+# How the values of each fact's files are read.
+VALUE_PARSERS = {
+    "fact_population": clean_integer,
+    "fact_sanitation": clean_integer,
+    "fact_literacy": clean_decimal,
+    "fact_income": clean_decimal,
+}
+
+
+def quarantined_census_rows(census_rows: DataFrame, geo: Geography, years=CENSUS_YEARS) -> DataFrame:
+    """Census rows that the four fact tables leave out, with the reason and their raw values.
+
+    'bad_code' or 'bad_value' when that does not parse, else 'duplicate_key' when an earlier usable row of the
+    file has the same municipality. The first usable row of each key is found by an aggregation that
+    combines before the shuffle, and joined back.
+    """
+    topics = []
+    for table, parser in VALUE_PARSERS.items():
+        rows = census_source.topic_rows(census_rows, CENSUS_TOPICS[table], years).drop("year")
+        topics.append(rows.withColumns({"_code": clean_geo_code(F.col("d1c"), geo.state_codes), "_usable": parser(F.col("v")).isNotNull()}))
+    rows = reduce(DataFrame.unionByName, topics)
+    usable = rows.where(F.col("_code").isNotNull() & F.col("_usable"))
+    first = usable.groupBy("file_name", "_code").agg(F.min("pos").alias("_first"))
+    reason = (
+        F.when(F.col("_code").isNull(), "bad_code").when(~F.col("_usable"), "bad_value").when(F.col("pos") > F.col("_first"), "duplicate_key")
+    )
+    marked = rows.join(first, ["file_name", "_code"], "left").withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return marked.select(*census_rows.columns, "reason")
+
+
 CENSUS_BUILDERS = {
     "dim_municipalities": dim_municipalities,
     "fact_population": fact_population,

@@ -407,6 +407,14 @@ def quarantine_transfer_records(spark: SparkSession, root: str) -> DataFrame:
     return lake.read("quarantine", "transfer_records").select("file_name", "pos", "reason")
 
 
+def quarantine_census_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Census rows that the fact tables leave out, written with their raw values to a side table."""
+    lake = Lake(spark, new_lake_root(spark))
+    raw = RawInputs(spark, root)
+    lake.write(census.quarantined_census_rows(raw.table("census_rows"), raw.geo), "quarantine", "census_rows")
+    return lake.read("quarantine", "census_rows").select("file_name", "pos", "reason")
+
+
 def sort_table(spark: SparkSession, root: str, table: str = "fact_federal_transfers", columns: list[str] | None = None) -> DataFrame:
     """Write a silver table in one order across all its files, nulls last, and read it back with each
     row's position. The default order is that in which the table is published."""

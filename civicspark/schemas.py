@@ -1,6 +1,6 @@
 """Schemas of the silver and gold tables, and schema enforcement.
 
-Every field is nullable: some declared measures are never available from the sources.
+Every field may hold nulls when it is read; which ones should not is declared apart, and checked apart.
 """
 
 from __future__ import annotations
@@ -79,6 +79,33 @@ GOLD = {
     ),
 }
 
+# Columns that identify a row of each silver table.
+KEYS = {
+    "dim_municipalities": ["municipality_code"],
+    "fact_population": ["municipality_code", "year"],
+    "fact_sanitation": ["municipality_code", "year"],
+    "fact_literacy": ["municipality_code", "year"],
+    "fact_income": ["municipality_code", "year"],
+    "fact_federal_transfers": ["year", "month", "transfer_type", "transfer_amount"],
+    "fact_sanctions": ["sanction_id", "registry_type"],
+}
+
+# Columns that may be null: measures that the sources do not always publish, and places that a record need not name.
+NULLABLE = {
+    "fact_population": ["urban_population", "rural_population"],
+    "fact_sanitation": [
+        "households_with_water",
+        "households_with_sewage",
+        "households_with_garbage_collection",
+        "water_coverage_pct",
+        "sewage_coverage_pct",
+    ],
+    "fact_literacy": ["literate_population", "literacy_rate"],
+    "fact_income": ["median_income", "population_with_income"],
+    "fact_federal_transfers": ["municipality_code"],
+    "fact_sanctions": ["sanction_end_date", "state_code", "municipality_code"],
+}
+
 # Sort keys of each table, applied before writing.
 SORT_KEYS = {
     "dim_municipalities": ["municipality_code"],

@@ -35,9 +35,10 @@ def test_geo_code_from_number(spark):
 
 def test_integers(spark):
     raw = ["123", "1,234", "12,5", "1.234,56", "-1.9", "1 234", "1e3", "1d", "", "-", "abc", None, "...", "nan", "inf",
-           "1_000", "99999999999999999999", "0x1p3"]
+           "1_000", "99999999999999999999", "0x1p3", "9007199254740993", "9223372036854775807", "-9223372036854775808.5", ".9", "+7."]
     got = values(one_col(spark, raw).select(C.clean_integer(F.col("v"))))
-    assert got == [123, 1234, 125, 1, -1, 1234, 1000, None, None, None, None, None, None, None, None, None, None, None]
+    assert got == [123, 1234, 125, 1, -1, 1234, 1000, None, None, None, None, None, None, None, None, None, None, None,
+                   2**53 + 1, 2**63 - 1, -(2**63), 0, 7]
 
 
 def test_decimals(spark):
@@ -99,14 +100,22 @@ def test_truthiness(spark):
     assert got == [False, False, True, False, False, False, True, False, False, False, True, True, True]
 
 
-def test_metrics(spark):
-    df = spark.createDataFrame([(110, 100), (50, 100), (100, 100), (100, 0), (100, None), (None, 100)], "c bigint, p bigint")
-    assert values(df.select(M.percent_change(F.col("c"), F.col("p")))) == [10.0, -50.0, 0.0, None, None, None]
-    one = spark.range(1)
-    assert one.select(M.rate_per_100k(F.lit(500), F.lit(10_000_000))).first()[0] == 5.0
-    assert one.select(M.log_feature(F.lit(10_000_000))).first()[0] == pytest.approx(16.1181)
-    assert one.select(M.share_percent(F.lit(7), F.lit(10)), M.share_percent(F.lit(0), F.lit(0))).first() == (70.0, 0.0)
-    assert one.select(M.round_half_even(F.lit(2.675).cast("double"), 2), M.round_half_even(F.lit(0.125).cast("double"), 2)).first() == (2.68, 0.12)
+def test_changes_and_shares(spark):
+    # A fall of a third, a rise from a negative value, a halfway case, and denominators that allow no result.
+    pairs = [(2, 3), (1, -4), (80_001, 80_000), (5, 0), (0, 0), (None, 9), (9, None)]
+    df = spark.createDataFrame(pairs, "now bigint, before bigint")
+    now, before = F.col("now"), F.col("before")
+    assert values(df.select(M.percent_change(now, before))) == [-33.33, -125.0, 0.0, None, None, None, None]
+    assert values(df.select(M.point_change(now, before))) == [-1.0, 5.0, 1.0, 5.0, 0.0, None, None]
+    assert values(df.select(M.rate_per_100k(now, before))) == [66666.67, None, 100001.25, None, None, None, None]
+    assert values(df.select(M.share_percent(now, before)))[:5] == [66.67, 0.0, 100.0, 0.0, 0.0]
+
+
+def test_rounding_and_logs(spark):
+    halves = one_col(spark, [0.5, 1.5, 2.5, -0.5, -1.5, None], "double")
+    assert values(halves.select(M.round_half_even(F.col("v"), 0))) == [0.0, 2.0, 2.0, 0.0, -2.0, None]
+    logs = values(one_col(spark, [1.0, 0.0, -3.0, None, 20.0], "double").select(M.log_feature(F.col("v"))))
+    assert logs == [0.0, None, None, None, pytest.approx(2.9957)]
 
 
 def test_mean_half_even_is_exact(spark):
