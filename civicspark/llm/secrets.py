@@ -134,22 +134,25 @@ def find_secrets(docs: DataFrame, text_col: str = "text", ratios: np.ndarray | N
     return docs.withColumn("secrets", spans(text_col))
 
 
-def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """``text`` with every span replaced by ``mask``; overlapping spans are replaced as one."""
+def masked(text: str, spans: list[tuple[int, int, int]], mask: str) -> str:
+    """``text`` with its spans (start, kind, end) replaced by ``mask``; overlapping ones are replaced as one."""
+    parts, at = [], 0
+    for start, _, end in spans:
+        if start >= at:
+            parts += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def redact(text: Column, ratios: np.ndarray, mask: str = "[secret]") -> Column:
+    """``text`` with every secret replaced by ``mask``. Null stays null."""
 
     @F.arrow_udf("string")
-    def column(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for text, own in ((t.as_py(), s.as_py()) for t, s in zip(texts, found)):
-            parts, at = [], 0
-            for s in own or []:
-                if s["start"] >= at:
-                    parts += [text[at : s["start"]], mask]
-                at = max(at, s["end"])
-            out.append("".join([*parts, text[at:]]) if own else text)
-        return pa.array(out, pa.string())
-
-    return column(text, spans)
+    def column(texts: pa.Array) -> pa.Array:
+        known = (t.as_py() for t in texts)
+        return pa.array([None if t is None else masked(t, secret_spans(t, ratios), mask) for t in known], pa.string())
+
+    return column(text)
 
 
 def _joined(spans: str) -> Column:
