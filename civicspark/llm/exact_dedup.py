@@ -78,10 +78,15 @@ def _marks(text: Column) -> Column:
 
 
 def _chunks(text: Column) -> Column:
-    @F.arrow_udf("array<binary>")
+    """A text's SHA-256 and its chunks, from one worker."""
+
+    @F.arrow_udf("struct<sha256: string, parts: array<binary>>")
     def column(texts: pa.Array) -> pa.Array:
-        rows = [[t[a : a + CHUNK_BYTES].tobytes() for a in range(0, len(t), CHUNK_BYTES)] for t in normalized_texts(texts)]
-        return pa.array(rows, pa.list_(pa.binary()))
+        digests, parts = [], []
+        for t in normalized_texts(texts):
+            digests.append(hashlib.sha256(t).hexdigest())
+            parts.append([t[a : a + CHUNK_BYTES].tobytes() for a in range(0, len(t), CHUNK_BYTES)])
+        return pa.StructArray.from_arrays([pa.array(digests, pa.string()), pa.array(parts, pa.list_(pa.binary()))], ["sha256", "parts"])
 
     return column(text)
 
@@ -90,7 +95,8 @@ def _differing(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """(id, sha256) of rows whose text is not that of the first document with their fingerprint."""
     groups = marks.groupBy("fingerprint", "bytes").agg(F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1 and first is not null")
     members = marks.join(groups.drop("rows"), ["fingerprint", "bytes"]).where("id is not null").select("id", "first").distinct()
-    parts = docs.join(members, "id").select("id", "first", _marks(F.col("text"))["sha256"].alias("sha256"), F.posexplode(_chunks(F.col("text"))).alias("k", "part"))
+    parts = docs.join(members, "id").select("id", "first", _chunks(F.col("text")).alias("c"))
+    parts = parts.select("id", "first", "c.sha256", F.posexplode("c.parts").alias("k", "part"))
     model = parts.where("id = first").select("first", "k", F.col("part").alias("model")).dropDuplicates(["first", "k"])
     compared = parts.where("id <> first").join(model, ["first", "k"], "left")
     return compared.where(~F.col("part").eqNullSafe(F.col("model"))).select("id", "sha256").distinct()
@@ -108,9 +114,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     other = materialize(_differing(docs, marks)).select("id", "sha256", F.col("sha256").alias("apart"))
     marks = marks.join(other, ["id", "sha256"], "left").withColumn("apart", F.coalesce("apart", F.lit("")))
     key = ["fingerprint", "bytes", "apart"]
-    groups = marks.groupBy(*key).agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-    return marks.join(groups, key).select(
-        F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("sha256").alias("text_sha256")
+    # Only groups of several rows are joined back. They come from files, so Spark can split one that holds many rows.
+    groups = materialize(marks.groupBy(*key).agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"))
+    keep_id = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
+    return marks.join(groups, key, "left").select(
+        F.col("id").alias(id_col),
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.col("id").eqNullSafe(keep_id).alias("kept"),
+        F.col("sha256").alias("text_sha256"),
     )
 
 
