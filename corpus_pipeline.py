@@ -41,11 +41,10 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets in their texts replaced by a mark."""
-    found = secrets.find_secrets(docs.select(F.struct(*docs.columns).alias("doc"), "text"))
-    text = F.when(F.size("secrets") > 0, secrets.redact(F.col("text"), F.col("secrets"))).otherwise(F.col("text"))
-    length = F.when(F.size("secrets") > 0, F.char_length("new")).otherwise(F.col("doc.n_chars"))
-    changed = {"text": F.col("new"), "n_chars": length.cast("bigint")}
-    return found.withColumn("new", text).select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
+    both = docs.select(F.struct(*docs.columns).alias("doc"), secrets.redact(F.col("text"), secrets.fit(docs)).alias("text"))
+    length = F.when(F.col("text").eqNullSafe(F.col("doc.text")), F.col("doc.n_chars")).otherwise(F.char_length("text"))
+    changed = {"text": F.col("text"), "n_chars": length.cast("bigint")}
+    return both.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
