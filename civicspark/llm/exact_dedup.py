@@ -93,7 +93,7 @@ def _chunks(text: Column) -> Column:
 
 def _differing(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """(id, sha256) of rows whose text is not that of the first document with their fingerprint."""
-    groups = marks.groupBy("fingerprint", "bytes").agg(F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1 and first is not null")
+    groups = materialize(marks.groupBy("fingerprint", "bytes").agg(F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1 and first is not null"))
     members = marks.join(groups.drop("rows"), ["fingerprint", "bytes"]).where("id is not null").select("id", "first").distinct()
     parts = docs.join(members, "id").select("id", "first", _chunks(F.col("text")).alias("c"))
     parts = parts.select("id", "first", "c.sha256", F.posexplode("c.parts").alias("k", "part"))
