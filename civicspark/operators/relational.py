@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.sources.lake import scratch_root
 
+# The folder that holds each materialized DataFrame still in use here.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[str], where: Column | None = None) -> DataFrame:
     """Keep the first row per ``key`` by ascending ``order`` (for example source file, then position).
@@ -52,4 +56,13 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     # The files of the finished job's shuffles go only when the driver collects the plans that made them.
     df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[written] = path
+    return written
+
+
+def release(written: DataFrame) -> None:
+    """Delete the files of a DataFrame that :func:`materialize` returned, once nothing will read it again."""
+    context = written.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(written))
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
