@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from civicspark.llm.textblocks import byte_blocks, lower_ascii, mix, word_hashes, words
-from civicspark.operators.relational import materialize
+from civicspark.operators.relational import materialize, release
 from civicspark.sources.raw import read_raw
 
 SPAN_WORDS = 20
@@ -32,6 +32,8 @@ SPAN_SENTENCES = 2
 CHOICE = 30
 # Words compared on each side of a run: more than can lie between the border of a passage and its next run.
 REACH = SPAN_WORDS + CHOICE
+# Size of the filter of repeated runs: 16 MB.
+FILTER_BITS = 27
 WORD = re.compile(rb"[^\x20\t-\r]+")
 
 
@@ -194,6 +196,28 @@ def _without(text: Column, spans: Column) -> Column:
     return column(text, spans)
 
 
+def _likely_repeated(runs: DataFrame) -> DataFrame:
+    """``runs`` without most of those whose hash occurs only once.
+
+    Only hashes are counted. The repeated ones reach the tasks as a filter of fixed size, so the places of
+    runs that occur once are never shuffled.
+    """
+    repeated = runs.groupBy("run").count().where("count > 1")
+    place = repeated.select(F.expr(f"shiftrightunsigned(run, {64 - FILTER_BITS}) + 1").alias("place"))
+    blocks = place.groupBy(F.bitmap_bucket_number("place").alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")))
+    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    for block, part in blocks.toLocalIterator():
+        bits[(block - 1) * len(part) : block * len(part)] = np.frombuffer(part, np.uint8)
+    known = runs.sparkSession.sparkContext.broadcast(bits)
+
+    @F.arrow_udf("boolean")
+    def likely(hashes: pa.Array) -> pa.Array:
+        place = hashes.to_numpy(zero_copy_only=False).view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+        return pa.array((known.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool))
+
+    return runs.where(likely("run"))
+
+
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = SPAN_WORDS) -> DataFrame:
     """(id, text, removed_words, removed_spans) for every row of ``docs``.
 
@@ -205,6 +229,8 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     row = F.xxhash64("text")
     runs = materialize(docs.where("id is not null").select("id", row.alias("row"), F.explode(_runs(F.col("text"), least_words)).alias("r")).select("id", "row", "r.*"))
+    every, runs = runs, materialize(_likely_repeated(runs))
+    release(every)
     place = F.struct("id", "row", "start", "end")
     first = materialize(runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times"))
     later = runs.join(first, "run").where(place != F.col("first")).select("id", "row", "start", "end", "first")
@@ -213,6 +239,7 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     covered = F.max("end").over(passage.rowsBetween(Window.unboundedPreceding, -1))
     later = later.withColumn("opens", F.coalesce(covered < F.col("start"), F.lit(True)))
     later = materialize(later.withColumn("closes", F.coalesce(F.lead("start").over(passage) > F.col("end"), F.lit(True))))
+    release(runs)
     wanted = later.where("opens or closes").select("first.*").groupBy("id", "row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     around = docs.withColumn("row", row).join(wanted, ["id", "row"]).select("id", "row", F.explode(_surroundings(F.col("text"), F.col("spans"))).alias("s"))
     around = around.select(F.struct("id", "row", "s.start", "s.end").alias("first"), "s.before", "s.after").dropDuplicates(["first"])
