@@ -240,13 +240,17 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     later = later.withColumn("opens", F.coalesce(covered < F.col("start"), F.lit(True)))
     later = materialize(later.withColumn("closes", F.coalesce(F.lead("start").over(passage) > F.col("end"), F.lit(True))))
     release(runs)
+    release(first)
     wanted = later.where("opens or closes").select("first.*").groupBy("id", "row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     around = docs.withColumn("row", row).join(wanted, ["id", "row"]).select("id", "row", F.explode(_surroundings(F.col("text"), F.col("spans"))).alias("s"))
-    around = around.select(F.struct("id", "row", "s.start", "s.end").alias("first"), "s.before", "s.after").dropDuplicates(["first"])
+    around = around.select(F.struct("id", "row", "s.start", "s.end").alias("first"), "s.before", "s.after")
+    around = materialize(around.dropDuplicates(["first"]))
     same = (F.col("first.id") == F.col("id")) & (F.col("first.row") == F.col("row"))
     span = F.struct("start", "end", F.when(same, F.col("first.end")).otherwise(0).alias("least"), F.expr("if(opens, before, null)").alias("before"), F.expr("if(closes, after, null)").alias("after"))
-    later = later.join(around, "first", "left").groupBy("id", "row").agg(F.collect_set(span).alias("repeated"))
-    joined = docs.withColumn("row", row).join(later, ["id", "row"], "left").withColumn("kept", _without(F.col("text"), F.col("repeated")))
+    repeated = materialize(later.join(around, "first", "left").groupBy("id", "row").agg(F.collect_set(span).alias("repeated")))
+    release(later)
+    release(around)
+    joined = docs.withColumn("row", row).join(repeated, ["id", "row"], "left").withColumn("kept", _without(F.col("text"), F.col("repeated")))
     return joined.select(F.col("id").alias(id_col), F.col("kept.text").alias(text_col), F.col("kept.words").alias("removed_words"), F.col("kept.spans").alias("removed_spans"))
 
 
