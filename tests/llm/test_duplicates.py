@@ -122,6 +122,20 @@ def test_collision_rate_is_generalised_jaccard(spark):
     assert abs(found - sum(exact) / len(exact)) < 0.04
 
 
+def test_collision_rate_counts_how_often_terms_occur(spark):
+    rng, rows, exact = random.Random(5), [], []
+    for k in range(60):
+        lines = [" ".join("%05d" % rng.randrange(99999) for _ in range(5)) for _ in range(12)]
+        pair = [" ".join(line for line in lines for _ in range(rng.choice([0, 1, 1, 2, 7]))) for _ in "ab"]
+        a, b = (Counter(tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)) for t in pair)
+        exact.append(sum((a & b).values()) / sum((a | b).values()))
+        rows.append((k, *pair))
+    prints = weighted_fingerprints(spark.createDataFrame(rows, "id int, a string, b string"), "id", ["a", "b"])
+    found = dict(prints.select("id", likeness(F.col("a"), F.col("b"))).collect())
+    errors = np.array([found[k] - e for k, e in enumerate(exact)])
+    assert abs(errors.mean()) < 0.03 and np.sqrt((errors**2).mean()) < 0.09
+
+
 def test_near_copies_of_any_text_have_like_fingerprints(spark):
     rng, rows = random.Random(8), []
     for k, (letters, joint) in enumerate([("klmnop", " "), ("klmnop#", "# "), ("天地玄黄宇宙洪荒日月", "")] * 8):
