@@ -11,7 +11,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicspark.operators.relational import materialize
@@ -118,6 +118,29 @@ def scored_municipalities(rows: DataFrame, fit: Fit | None, threshold: float = 3
     return out.withColumn("anomaly", F.abs("score") > threshold).where(F.lit(not exact))
 
 
+def area_patterns(scored: DataFrame, dim: DataFrame) -> DataFrame:
+    """Residuals by state and by region, and whether like residuals lie in the same areas.
+
+    ``clustering`` is Moran's I with all municipalities of an area as equally weighted neighbours. The
+    products over an area's pairs follow from its sum and sum of squares, so no pairs are formed.
+    It is null where no area holds two municipalities.
+    """
+    placed = scored.join(dim.select("municipality_code", "region_code"), "municipality_code")
+    levels = [F.struct(F.lit(level).alias("level"), F.col(f"{level}_code").alias("area_code")) for level in ("state", "region")]
+    areas = placed.select(F.inline(F.array(*levels)), "residual", "anomaly").groupBy("level", "area_code")
+    areas = areas.agg(
+        F.count("*").alias("municipalities"),
+        F.count_if("anomaly").alias("anomalies"),
+        F.avg("residual").alias("mean_residual"),
+        F.sum("residual").alias("_sum"),
+        F.sum(F.col("residual") ** 2).alias("_squares"),
+    )
+    level, n = Window.partitionBy("level"), F.col("municipalities")
+    pairs, products = F.sum(n * (n - 1)).over(level), F.sum(F.col("_sum") ** 2 - F.col("_squares")).over(level)
+    clustering = F.try_divide(F.sum(n).over(level) * products, pairs * F.sum("_squares").over(level))
+    return areas.withColumn("clustering", clustering).drop("_sum", "_squares")
+
+
 def _growth(spark: SparkSession, root: str) -> DataFrame:
     raw = RawInputs(spark, root)
     return materialize(growth_rows(efficiency(silver_frame(raw, "fact_federal_transfers"), socioeconomic_table(raw))))
@@ -132,3 +155,8 @@ def spending_efficiency_anomalies(spark: SparkSession, root: str, threshold: flo
     """Municipalities with the income growth that their transfers and 2010 baseline predict, and how far they are from it."""
     rows = _growth(spark, root)
     return scored_municipalities(rows, least_squares(rows, RESPONSE, list(TERMS)), threshold)
+
+
+def regional_efficiency_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Where income growth departs from what transfers predict, by state and region."""
+    return area_patterns(spending_efficiency_anomalies(spark, root), silver_frame(RawInputs(spark, root), "dim_municipalities"))

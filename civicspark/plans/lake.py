@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 from civicspark.config import CENSUS_TOPICS, CENSUS_YEARS, MONTHLY_FILE_PATTERN, REGISTRY_FIELDS
 from civicspark.operators.geography import Geography
 from civicspark.operators.ordering import in_order, read_in_order
-from civicspark.plans import census, gold, sanctions, transfers
+from civicspark.plans import census, gold, sanctions, transfer_versions, transfers
 from civicspark.plans.publish import BuildResult, fingerprint, publish, record_failure
 from civicspark.schemas import GOLD, SILVER, SORT_KEYS
 from civicspark.sources.census import base_name, census_file_name
@@ -424,6 +424,15 @@ def sort_table(spark: SparkSession, root: str, table: str = "fact_federal_transf
     return read_in_order(spark, path, SILVER[table])
 
 
+def publish_transfer_versions(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Store the transfers fact table as it stood at the end of every year in which records landed, and
+    report what each version added and changed. Versions are numbered by year and all stay readable."""
+    raw = RawInputs(spark, root)
+    table = Lake(spark, lake_root or new_lake_root(spark)).versioned("silver", "fact_federal_transfers_by_landing", transfer_versions.SCHEMA)
+    transfer_versions.publish_versions(raw.table("transfer_records"), raw.geo, table)
+    return transfer_versions.version_report(table)
+
+
 def write_partitioned_transfers(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Write the transfers fact table partitioned by year and month, replacing only the partitions
     written, with a JSON Lines twin; return the rows read back with their declared types."""

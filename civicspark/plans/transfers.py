@@ -8,6 +8,8 @@ by file name and position.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,14 +86,14 @@ def transfer_municipality(state_codes: list[str]) -> Column:
     return F.when(J.is_object(*_f("municipio")), clean_geo_code(code, state_codes))
 
 
-def resolve_fields(records: DataFrame, geo: Geography) -> DataFrame:
-    """Monthly records with their resolved amount, type, agency and municipality code.
+def resolve_fields(records: DataFrame, geo: Geography, keep: Sequence[str] = ()) -> DataFrame:
+    """Monthly records with their resolved amount, type, agency and municipality code, and the columns ``keep``.
 
     The record is parsed once; its fields and their JSON kinds are computed in their own
     projections before the resolution rules refer to them.
     """
-    monthly = monthly_records(records.select("file_name", "pos", "record")).select(
-        "file_name", "pos", "year", "month", J.parse(F.col("record")).alias("_v")
+    monthly = monthly_records(records.select("file_name", "pos", "record", *keep)).select(
+        "file_name", "pos", "year", "month", *keep, J.parse(F.col("record")).alias("_v")
     )
     staged = J.with_fields(monthly, F.col("_v"), TRANSFER_PATHS)
     resolved = F.struct(
@@ -103,6 +105,7 @@ def resolve_fields(records: DataFrame, geo: Geography) -> DataFrame:
         transfer_type().alias("transfer_type"),
         source_agency().alias("source_agency"),
         transfer_municipality(geo.state_codes).alias("municipality_code"),
+        *keep,
     )
     return J.emit(staged, resolved)
 

@@ -43,9 +43,10 @@ class VersionedTable:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG)
 
-    def live(self) -> dict[str, str]:
-        """The folder that holds each part."""
-        latest = self.log().groupBy("part").agg(F.max(F.struct("version", "written")).alias("l"))
+    def live(self, version: int | None = None) -> dict[str, str]:
+        """The folder that holds each part, now or as of a ``version``."""
+        known = self.log() if version is None else self.log().where(F.col("version") <= version)
+        latest = known.groupBy("part").agg(F.max(F.struct("version", "written")).alias("l"))
         return {r.part: r.written for r in latest.select("part", "l.written").where("written is not null").collect()}
 
     def version(self) -> int:
@@ -77,12 +78,14 @@ class VersionedTable:
     def replace(self, rows: DataFrame, parts: Iterable[str] = (WHOLE,), removed: Iterable[str] = (), version: int | None = None) -> None:
         self.switch(self.write(rows), parts, removed, version)
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame | None:
+    def read(self, parts: Iterable[str] | None = None, version: int | None = None) -> DataFrame | None:
         """The table, or some parts of it, with the column ``part``; None if it was never written.
 
+        An earlier ``version`` can be read as long as its folders are kept.
+
         Only folders that hold live parts are listed, and only live parts are read.
         """
-        live = self.live()
+        live = self.live(version)
         if not live:
             return None
         by_folder = defaultdict(list)
