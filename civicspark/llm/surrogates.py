@@ -6,9 +6,11 @@ format never share a surrogate. Every surrogate is checked against the originals
 equals another original there is permuted again. The same key gives the same surrogate in every
 document, so mentions of one person stay together.
 
-Names are found after a title, and then wherever a first or last name of theirs stands in the text. Each word is rewritten by a keyed one-to-one mapping of its own,
-vowels to vowels and consonants to consonants of the same script. Different people thus stay different in
-all documents, and one person stays the same. The last letter stays, as it often tells the gender.
+Names are found after a title, and then wherever a first or last name of theirs stands in the text, unless
+it is meant as an ordinary word there ("Will it rain?"). A person who is nowhere named with a title is not
+found. Each word is rewritten by a keyed one-to-one mapping of its own, vowels to vowels and consonants to
+consonants of the same script. Different people thus stay different in all documents, and one person
+stays the same. The last letter stays, as it often tells the gender.
 """
 
 from __future__ import annotations
@@ -61,6 +63,15 @@ _NAME = r"(?:[A-ZÀ-ÞА-Я]\. ?)*[^\W\d_a-z][^\W\d_]*(?:['’-][^\W\d_a-zß-ÿ
 _PARTICLES = r"(?:(?:von|van|der|den|zu|de|del|della|di|da|dos|la|le) )*"
 TITLED_NAME = re.compile(rf"\b(?:{_TITLE}\.? +)+(?!{_TITLE})({_PARTICLES}{_NAME}(?: {_PARTICLES}(?!{_TITLE}){_NAME})?)")
 LETTERS = re.compile(r"[^\W\d_]+")
+# Names that are also written with a capital for other reasons, wherever they stand: months and days.
+CALENDAR = frozenset("April August Domingo Freitag Friday Juin June Mai March Mars May Monday Montag Sonntag Sunday".split())
+# Names that are also common first words of sentences.
+OPENERS = frozenset("Bill Grant Long Major Mark Rich Will Young Wenn Kurz Lang Sage Grande".split())
+ARTICLE = re.compile(r"\b(?:the|an?|der|die|das|dem|den|des|eine?[mnrs]?|el|los|las|une?|les|os|as|uma?) +$", re.I)
+SENTENCE_START = re.compile(r"(?:^|[.!?:…\n][\"'”»)]*)[\s\"'“«¿¡(-]*$")
+# Nine digits in threes are also how large numbers are written.
+GROUPED_NUMBER = re.compile(r"\d{3} \d{3} \d{3}")
+PHONE_WORD = re.compile(r"(?:phone|call|mobile?|cell|fax|text|ring|dial|tel[eé]?f?o?n?o?|m[oó]vil|ll[aá]m\w*|celular|ligue|anruf\w*|handy|тел\w*)\W{1,4}(?:\w+\W+)?$", re.I)
 CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 CLASS_OF = {c: own for own in CLASSES for c in own}
 _LETTERS = ("aeiouy", "bcdfghjklmnpqrstvwxz", "áàâãäåæéèêëíìîïóòôõöøúùûüýÿ", "çñšžčćđłńśźżřťďňğş", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
@@ -141,14 +152,42 @@ def name_surrogate(name: str, key: bytes) -> str:
 
 
 def names(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of names after a title, and of every other mention of one of their words."""
+    """(start, end, kind) of names after a title, and of every other mention of one of their words.
+
+    A word that is also an ordinary one needs more than its capital: see :func:`_ordinary`.
+    """
     spans = [m.span(1) for m in TITLED_NAME.finditer(text)]
     known = {w for a, b in spans for w in LETTERS.findall(text[a:b]) if len(w) > 1 and not w.islower()}
     if known:
-        spans += [m.span() for m in LETTERS.finditer(text) if m.group() in known]
+        mentions = [m for m in LETTERS.finditer(text) if m.group() in known]
+        lower = {w for w in known if w.lower() != w and re.search(rf"\b{w.lower()}\b", text)}
+        starts, ends = {m.start() for m in mentions}, {m.end() for m in mentions}
+        for m in mentions:
+            beside_name = m.end() + 1 in starts and text[m.end()] in " -" or m.start() - 1 in ends and text[m.start() - 1] in " -"
+            if beside_name or not _ordinary(m, lower):
+                spans.append(m.span())
     return [(a, b, "name") for a, b in spans]
 
 
+def _ordinary(m: re.Match, lower: set[str]) -> bool:
+    """Whether a lone word that is part of a known name is rather meant as a word of the language.
+
+    So it is for months and days, and for words that the text also writes in lower case (``lower``) or that
+    often open sentences, where they open one or follow an article.
+    """
+    word, before = m.group(), m.string[max(0, m.start() - 12) : m.start()]
+    possessive = m.string.startswith(("'s ", "’s "), m.end())
+    if possessive or word not in CALENDAR | OPENERS | lower:
+        return False
+    return word in CALENDAR or bool(ARTICLE.search(before) or SENTENCE_START.search(before))
+
+
+def _large_number(m: re.Match) -> bool:
+    """Whether nine digits in threes count something: a word in lower case follows, and no word for phones precedes."""
+    counts = GROUPED_NUMBER.fullmatch(m.group()) and re.match(r" [^\W\d_A-Z]", m.string[m.end() : m.end() + 2])
+    return bool(counts) and not PHONE_WORD.search(m.string[max(0, m.start() - 30) : m.start()])
+
+
 def card_checksum(value: str) -> bool:
     digits = [int(c) for c in reversed(value) if c.isdigit()]
     return sum(digits[::2] + [d * 2 - 9 * (d > 4) for d in digits[1::2]]) % 10 == 0
@@ -169,7 +208,7 @@ def identifiers(text: str) -> list[tuple[int, int, str]]:
     spans = [(m.start(), m.end(), kind) for kind, pattern in ENTITIES.items() for m in pattern.finditer(text)]
     spans += [(m.start(), m.start() + _account_end(m.group()), "account") for m in IBAN.finditer(text)]
     spans += [(*m.span(), "card") for m in LONG_CARD.finditer(text) if card_checksum(m.group())]
-    spans += [(*m.span(), kind) for kind, pattern in (("identity", IDENTITY), ("phone", NATIONAL_PHONE)) for m in pattern.finditer(text)]
+    spans += [(*m.span(), kind) for kind, pattern in (("identity", IDENTITY), ("phone", NATIONAL_PHONE)) for m in pattern.finditer(text) if not _large_number(m)]
     return [s for s in spans if s[0] < s[1]]
 
 
