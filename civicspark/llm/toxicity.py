@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.llm.labels import held_out, learnable, sample
@@ -52,17 +52,27 @@ class _Counts:
     words: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[str]) -> _Counts:
+    def of(cls, texts: pa.Array) -> _Counts:
         parts, sizes, n = [], [np.zeros(0, int)], 0
-        for found, text, size in word_features(pa.array(texts, pa.string())):
+        for found, text, size in word_features(texts):
             order = np.lexsort((found, text))
             found, text = found[order], text[order]
             new = np.flatnonzero(np.append(True, (found[1:] != found[:-1]) | (text[1:] != text[:-1]))) if len(found) else []
             parts.append((found[new], text[new] + n, np.diff(np.append(new, len(found)))))
             sizes.append(size)
             n += len(size)
+        if not parts:
+            return cls(np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int), sizes[0])
         return cls(*map(np.concatenate, zip(*parts)), np.concatenate(sizes))
 
+    @classmethod
+    def joined(cls, rows: list) -> _Counts:
+        """From one row (features, counts, words) for each text, as :func:`_counts_column` gives them."""
+        sizes = [len(r.features) for r in rows]
+        features = np.fromiter((f for r in rows for f in r.features), np.int64, sum(sizes)).view(np.uint64)
+        counts = np.fromiter((c for r in rows for c in r.counts), np.int64, sum(sizes))
+        return cls(features, np.repeat(np.arange(len(rows)), sizes), counts, np.array([r.words for r in rows], np.int64))
+
     def among(self, names: np.ndarray) -> _Counts:
         """Only the features in sorted ``names``, as positions there."""
         at = np.minimum(np.searchsorted(names, self.feature), len(names) - 1)
@@ -70,6 +80,19 @@ class _Counts:
         return _Counts(at[hit], self.text[hit], self.count[hit], self.words)
 
 
+def _counts_column(text: Column) -> Column:
+    """struct(features, counts, words) of each text: all that a model is fitted to."""
+
+    @F.arrow_udf("struct<features: array<bigint>, counts: array<bigint>, words: bigint>")
+    def column(texts: pa.Array) -> pa.Array:
+        found = _Counts.of(texts)
+        ends = pa.array(np.append(0, np.cumsum(np.bincount(found.text, minlength=len(texts)))), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (found.feature.view(np.int64), found.count.astype(np.int64))]
+        return pa.StructArray.from_arrays([*lists, pa.array(found.words.astype(np.int64))], ["features", "counts", "words"])
+
+    return column(text)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A logistic model of feature counts and text length."""
@@ -108,16 +131,16 @@ def _telling_features(toxic: _Counts, other: _Counts, prior: float) -> np.ndarra
     return names[(texts_a >= 3) & (certain > np.log(0.5 / prior))]
 
 
-def fit(toxic: list[str], other: list[str], prior: float, steps: int = STEPS) -> ToxicityModel:
+def fit(toxic: _Counts, other: _Counts, prior: float, steps: int = STEPS) -> ToxicityModel:
     """Minimise the non-negative risk over toxic texts and texts of unknown kind.
 
     Without toxic texts, or anything that tells them from others, every text gets the prior.
     """
     bias = float(np.log(prior / (1 - prior)))
     nothing = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0, bias)
-    if not toxic or not other:
+    if not len(toxic.words) or not len(other.words):
         return nothing
-    sides = [_Counts.of(toxic), _Counts.of(other)]
+    sides = [toxic, other]
     chosen = _telling_features(*sides, prior)
     if not len(chosen):
         return nothing
@@ -170,8 +193,9 @@ def toxicity_scores(
     unknown = docs.select("id").where(F.col("id").isNotNull() & ~held_out("id"))
     other = sample(unknown.distinct(), other_rows, "id").withColumn("toxic", F.lit(False))
     picked = materialize(toxic.union(other))  # at most toxic_rows + other_rows ids
-    rows = docs.join(F.broadcast(picked), "id").where("text is not null").select("toxic", "text").distinct().collect()
-    model = fit([r.text for r in rows if r.toxic], [r.text for r in rows if not r.toxic], prior)
+    rows = docs.join(F.broadcast(picked), "id").where("text is not null").select("toxic", "text").distinct()
+    rows = rows.select("toxic", _counts_column(F.col("text")).alias("c")).collect()
+    model = fit(*[_Counts.joined([r.c for r in rows if r.toxic == side]) for side in (True, False)], prior)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
