@@ -68,10 +68,10 @@ class _Counts:
     @classmethod
     def joined(cls, rows: list) -> _Counts:
         """From one row (features, counts, words) for each text, as :func:`_counts_column` gives them."""
-        sizes = [len(r.features) for r in rows]
-        features = np.fromiter((f for r in rows for f in r.features), np.int64, sum(sizes)).view(np.uint64)
-        counts = np.fromiter((c for r in rows for c in r.counts), np.int64, sum(sizes))
-        return cls(features, np.repeat(np.arange(len(rows)), sizes), counts, np.array([r.words for r in rows], np.int64))
+        features = [np.frombuffer(r.features, np.uint64) for r in rows]
+        counts = np.frombuffer(b"".join(r.counts for r in rows), np.uint32)
+        text = np.repeat(np.arange(len(rows)), [len(f) for f in features])
+        return cls(np.concatenate([np.zeros(0, np.uint64), *features]), text, counts, np.array([r.words for r in rows], np.int64))
 
     def among(self, names: np.ndarray) -> _Counts:
         """Only the features in sorted ``names``, as positions there."""
@@ -81,14 +81,14 @@ class _Counts:
 
 
 def _counts_column(text: Column) -> Column:
-    """struct(features, counts, words) of each text: all that a model is fitted to."""
+    """struct(features, counts, words) of each text, all that a model is fitted to; numbers as bytes."""
 
-    @F.arrow_udf("struct<features: array<bigint>, counts: array<bigint>, words: bigint>")
+    @F.arrow_udf("struct<features: binary, counts: binary, words: bigint>")
     def column(texts: pa.Array) -> pa.Array:
         found = _Counts.of(texts)
-        ends = pa.array(np.append(0, np.cumsum(np.bincount(found.text, minlength=len(texts)))), pa.int32())
-        lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (found.feature.view(np.int64), found.count.astype(np.int64))]
-        return pa.StructArray.from_arrays([*lists, pa.array(found.words.astype(np.int64))], ["features", "counts", "words"])
+        ends = np.cumsum(np.bincount(found.text, minlength=len(texts)))[:-1]
+        parts = [[p.tobytes() for p in np.split(v, ends)][: len(texts)] for v in (found.feature, found.count.astype(np.uint32))]
+        return pa.StructArray.from_arrays([*[pa.array(p, pa.binary()) for p in parts], pa.array(found.words.astype(np.int64))], ["features", "counts", "words"])
 
     return column(text)
 
