@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
+from civicspark.llm import collocations as steps
 from civicspark.llm.collocations import collocations
 
 SCHEMA = "lang string, text string, score int"
@@ -47,3 +50,30 @@ def test_phrases_equal_those_of_plain_counting(spark):
 
 def test_empty_table_has_no_phrases(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_only_frequent_phrases_are_looked_up_again(spark):
+    # Nine times in one shard is more than its share of the least count, but too rare in all.
+    rows = [("en", f"rare{i} words{i}", 0) for i in range(300) for _ in range(9)] + [("en", "new york", 0)] * 10
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    frequent = steps._frequent_phrases(docs, 10, 3, 2)
+    assert sorted(r["count"] for r in frequent.collect()) == [10, 10, 10, 2 * len(rows)]
+    assert int(np.unpackbits(steps._phrase_filter(frequent)).sum()) == 4
+
+
+def test_jobs_do_not_grow_with_the_partitions(spark):
+    docs = spark.createDataFrame([("en", f"new york {i}", 0) for i in range(400)], SCHEMA)
+    settings = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    jobs = []
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for partitions in (3, 30):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            spark.sparkContext.setJobGroup(f"collocations-{partitions}", "")
+            assert [r.phrase for r in collocations(docs).collect()] == ["new york"]
+            jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"collocations-{partitions}")))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+    assert jobs[0] == jobs[1]
